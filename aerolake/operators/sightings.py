@@ -13,8 +13,9 @@ job keeps the most informative tuple:
 
 Step 2 is a partial-plus-final hash aggregate, so the raw points are reduced
 map-side before any shuffle even when one aircraft sends a large share of all
-points. Step 3 never pairs tuples: each tuple emits its proper projections
-(at most 127) and an anti join removes tuples that are someone's projection.
+points. Step 3 never pairs tuples: each tuple emits its projections onto the
+fill patterns present in its group (at most 127) and an anti join removes
+tuples that equal a fuller tuple's projection.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from aerolake.functions.common import blank_text, utc_date
 
@@ -71,16 +73,21 @@ def _filled_mask(attrs: list[str]) -> Column:
 
 def proper_projections(sigs: DataFrame, keys: list[str] = DAY_KEYS,
                        attrs: list[str] = IDENTITY_ATTRS) -> DataFrame:
-    """Every tuple obtained from a signature by blanking a non-empty set of its filled fields.
+    """Projections of each signature onto the fill patterns of smaller tuples of its group.
 
-    A tuple is dominated exactly when it equals such a projection of another
-    tuple with the same keys, so dominance becomes an equi anti join.
+    A tuple is dominated exactly when it equals the projection of another
+    tuple of the same keys onto its own filled fields, where that other tuple
+    fills strictly more. Only fill patterns that occur in the group are
+    needed: at most 2^7 small integers per group, gathered with a window, so
+    the expansion is bounded per tuple and no pairs of tuples are formed.
     """
-    width = len(attrs)
-    masks = F.filter(F.sequence(F.lit(0), F.lit((1 << width) - 1)),
-                     lambda m: (m.bitwiseAND(F.col("_filled")) == m) & (m != F.col("_filled")))
-    projected = (sigs.select(*keys, *attrs, _filled_mask(attrs).alias("_filled"))
-                 .select(*keys, *attrs, F.explode(masks).alias("_keep")))
+    filled = _filled_mask(attrs)
+    by_group = Window.partitionBy(*keys)
+    staged = sigs.select(*keys, *attrs, filled.alias("_filled"))
+    with_patterns = staged.select("*", F.collect_set("_filled").over(by_group).alias("_patterns"))
+    projected = (with_patterns.select(*keys, *attrs, "_filled", F.explode("_patterns").alias("_keep"))
+                 .filter((F.col("_keep").bitwiseAND(F.col("_filled")) == F.col("_keep"))
+                         & (F.col("_keep") != F.col("_filled"))))
     return (projected
             .select(*keys, *[F.when((F.col("_keep").bitwiseAND(F.lit(1 << i))) != 0, F.col(a))
                              .otherwise(F.lit("")).alias(a) for i, a in enumerate(attrs)])
@@ -125,3 +132,18 @@ def append_day(history: DataFrame, new: DataFrame, history_end: dt.date | None,
     if history_end is not None and day <= history_end:
         return history
     return history.unionByName(new)
+
+
+def identity_changes(daily: DataFrame, fields: tuple[str, ...] = ("r", "t")) -> DataFrame:
+    """Days whose field differs from the aircraft's previous sighted day; blanks never count.
+
+    The window partitions by aircraft, whose size is its number of sighted days.
+    """
+    w = Window.partitionBy("icao").orderBy("export_day")
+    staged = daily.select("icao", "export_day", *fields, *[F.lag(f).over(w).alias(f"_prev_{f}") for f in fields])
+    entries = F.array(*[F.when((F.col(f"_prev_{f}") != "") & (F.col(f) != "") & (F.col(f"_prev_{f}") != F.col(f)),
+                               F.struct(F.lit(f).alias("field"), F.col(f"_prev_{f}").alias("old_value"),
+                                        F.col(f).alias("new_value"))) for f in fields])
+    return (staged.select("icao", F.col("export_day").alias("day"),
+                          F.inline(F.filter(entries, lambda e: e.isNotNull())))
+            .select("icao", "day", "field", "old_value", "new_value"))

@@ -10,7 +10,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from aerolake.operators import sightings as ops
 from aerolake.sources import releases
@@ -107,18 +106,7 @@ def altitude_quantiles_by_type(spark: SparkSession, root: str, accuracy: int = 1
 
 def identity_changes(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Days on which an aircraft's registration or type differs from its previous sighted day."""
-    daily = daily_airframes_with_day(spark, root, start, end)
-    w = Window.partitionBy("icao").orderBy("export_day")
-    out = None
-    for field in ["r", "t"]:
-        prev = F.lag(field).over(w)
-        changed = (daily.select("icao", F.col("export_day").alias("day"), prev.alias("old_value"),
-                                F.col(field).alias("new_value"))
-                   .filter((F.col("old_value") != "") & (F.col("new_value") != "")
-                           & (F.col("old_value") != F.col("new_value")))
-                   .select("icao", "day", F.lit(field).alias("field"), "old_value", "new_value"))
-        out = changed if out is None else out.unionByName(changed)
-    return out
+    return ops.identity_changes(daily_airframes_with_day(spark, root, start, end))
 
 
 def backfill_release(spark: SparkSession, root: str, start=PERIOD_START, end=None) -> DataFrame:
