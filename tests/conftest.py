@@ -7,9 +7,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
+# Collected timestamps are naive local times; pin the local zone to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from aerolake.session import build_session, ensure_checkpoint_dir
 
 
