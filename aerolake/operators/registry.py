@@ -142,3 +142,18 @@ def field_changes(versions: DataFrame, key: str = "registration_number",
     return (with_prev.select(key, F.col("_day").alias("download_date"),
                              F.inline(F.filter(entries, lambda e: e.isNotNull())))
             .select(key, "download_date", "field", "old_value", "new_value"))
+
+
+def enrich_registry(master: DataFrame, models: DataFrame, engines: DataFrame,
+                    model_key: list[str], engine_key: list[str]) -> DataFrame:
+    """Attach the aircraft model and engine reference records to each master registration.
+
+    Either record may be absent (left joins). The reference tables are keyed
+    by their model codes and hold one row per key; the planner broadcasts
+    them when their measured size is small and shuffles otherwise.
+    """
+    aircraft = models.select(*model_key, F.struct(*[c for c in models.columns if c not in model_key])
+                             .alias("aircraft"))
+    engine = engines.select(*engine_key, F.struct(*[c for c in engines.columns if c not in engine_key])
+                            .alias("engine"))
+    return master.join(aircraft, on=model_key, how="left").join(engine, on=engine_key, how="left")

@@ -152,7 +152,8 @@ def combine_releases(spark: SparkSession, paths: list[str]) -> DataFrame:
 def release_date_range(spark: SparkSession, release: DataFrame, today) -> DataFrame:
     """Earliest and latest day covered: from release names, else the earliest time and today."""
     today = F.lit(_date(today))
-    named = releases.release_ranges(release).agg(F.min("start_date").alias("s"), F.max("end_date").alias("e"),
-                                                 F.min(F.to_date("time")).alias("t0"))
+    named = releases.release_ranges(release, "time").agg(
+        F.min("start_date").alias("s"), F.max("end_date").alias("e"),
+        F.min(F.to_date(releases.parse_iso_time(F.col("time").cast("string")))).alias("t0"))
     return named.select(F.coalesce("s", "t0", today).alias("start_date"),
                         F.when(F.col("s").isNotNull(), F.col("e")).otherwise(today).alias("end_date"))

@@ -78,9 +78,9 @@ def read_sighting_history(spark: SparkSession, path: str, attrs: list[str]) -> D
     return df.withColumn("time", parse_iso_time(F.nullif(F.col("time"), F.lit(""))))
 
 
-def release_ranges(df: DataFrame) -> DataFrame:
+def release_ranges(df: DataFrame, *keep: str) -> DataFrame:
     """Start and end day of each row's release, taken from its file path."""
     path = F.col("_metadata.file_path")
-    return df.select(
+    return df.select(*keep,
         F.to_date(F.nullif(F.regexp_extract(path, RELEASE_NAME_PATTERN, 2), F.lit(""))).alias("start_date"),
         F.to_date(F.nullif(F.regexp_extract(path, RELEASE_NAME_PATTERN, 3), F.lit(""))).alias("end_date"))
