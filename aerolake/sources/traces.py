@@ -101,13 +101,24 @@ def _non_null(doc: Column, key: str) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def documents(files: DataFrame) -> DataFrame:
-    """Decompressed, parsed documents with their rejection reason (null when accepted)."""
-    # The greatest path among files sharing a file name and day folder wins;
-    # decided on the compressed rows so the shuffle carries the smallest bytes.
-    name = F.regexp_extract("path", r"([^/]+)$", 1)
-    latest = F.max("path").over(Window.partitionBy(name, path_day(F.col("path"))))
-    flagged = files.select("path", "content", (F.col("path") != latest).alias("_shadowed"))
+def same_name_key(path: Column) -> list[Column]:
+    """Files sharing a file name and a day folder are copies of one trace."""
+    return [F.regexp_extract(path, r"([^/]+)$", 1), path_day(path)]
+
+
+def documents(files: DataFrame, shadow: bool = True) -> DataFrame:
+    """Decompressed, parsed documents with their rejection reason (null when accepted).
+
+    With ``shadow``, only the greatest path among copies of a trace counts;
+    this is decided on the compressed rows so the shuffle carries the fewest
+    bytes. Incremental readers pass ``shadow=False`` and apply the rule over
+    every file seen.
+    """
+    if shadow:
+        latest = F.max("path").over(Window.partitionBy(*same_name_key(F.col("path"))))
+        flagged = files.select("path", "content", (F.col("path") != latest).alias("_shadowed"))
+    else:
+        flagged = files.select("path", "content", F.lit(False).alias("_shadowed"))
     unzipped = flagged.select("path", "_shadowed", gunzip_text(F.col("content")).alias("_z"))
     doc = F.try_parse_json(F.col("_z.text"))
     staged = unzipped.select("path", "_shadowed", F.col("_z.reason").alias("_zr"), doc.alias("doc"))
@@ -129,9 +140,9 @@ def documents(files: DataFrame) -> DataFrame:
                          .alias("reason"))
 
 
-def rejects(files: DataFrame) -> DataFrame:
+def rejects(files: DataFrame, shadow: bool = True) -> DataFrame:
     """Every file that yields no rows, with the first reason that applies."""
-    return documents(files).filter(F.col("reason").isNotNull()).select("path", "reason")
+    return documents(files, shadow).filter(F.col("reason").isNotNull()).select("path", "reason")
 
 
 def _num(v: Column, spark_type: str) -> Column:
@@ -156,11 +167,12 @@ def _detail(detail: Column, name: str, spark_type: str) -> Column:
     return _num(v, spark_type)
 
 
-def observations(files: DataFrame) -> DataFrame:
+def observations(files: DataFrame, shadow: bool = True, keep_path: bool = False) -> DataFrame:
     """One row per point of every accepted file: the 60 observation columns plus ``export_day``."""
-    docs = documents(files).filter(F.col("reason").isNull())
+    docs = documents(files, shadow).filter(F.col("reason").isNull())
     d = F.col("doc")
     header = docs.select(
+        "path",
         path_day(F.col("path")).alias("export_day"),
         F.try_variant_get(d, "$.icao", "string").alias("icao"),
         F.try_variant_get(d, "$.timestamp", "double").alias("_base"),
@@ -192,7 +204,8 @@ def observations(files: DataFrame) -> DataFrame:
         if name.startswith("aircraft_"):
             cols[name] = _detail(detail, name, spark_type)
     out = header.select("*", *[c.alias(k) for k, c in cols.items()])
-    return out.select(*[F.col(n).cast(t).alias(n) for n, t in OBSERVATION_SCHEMA], "export_day")
+    extra = ["path"] if keep_path else []
+    return out.select(*[F.col(n).cast(t).alias(n) for n, t in OBSERVATION_SCHEMA], "export_day", *extra)
 
 
 def write_observations(obs: DataFrame, path: str) -> None:
