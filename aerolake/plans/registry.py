@@ -150,3 +150,24 @@ def read_history_release(spark: SparkSession, path: str, columns: list[str]) ->
     """A published history CSV read back as all-text columns by header name, null as ''."""
     return releases.read_text_csv(spark, path, columns)
 
+
+
+def airframe_identity_links(spark: SparkSession, root: str) -> DataFrame:
+    """Transponder addresses and registrations grouped into connected identity clusters.
+
+    Links come from observations (address with a registration), registry
+    snapshots and parseable submissions.
+    """
+    from aerolake.operators import identity
+    from aerolake.operators import submissions as subs
+
+    obs = read_table(spark, root, "observations", ["icao", "r"]).distinct()
+    flat = ops.flatten(read_snapshots(spark, root)).select("transponder_code_hex", "registration_number")
+    parsed = subs.parse_files(read_table(spark, root, "submission_files", ["path", "content"]))
+    recs = parsed.filter((F.col("status") == "ok") & F.col("is_object")
+                         & (F.col("registration_number__type") == "string")
+                         & (F.col("transponder_code_hex__type") == "string"))
+    edges = (identity.edges_from(obs, F.col("icao"), F.col("r"))
+             .unionByName(identity.edges_from(flat, F.col("transponder_code_hex"), F.col("registration_number")))
+             .unionByName(identity.edges_from(recs, F.col("transponder_code_hex"), F.col("registration_number"))))
+    return identity.clusters_with_size(identity.connected_components(edges))
