@@ -13,9 +13,9 @@ job keeps the most informative tuple:
 
 Step 2 is a partial-plus-final hash aggregate, so the raw points are reduced
 map-side before any shuffle even when one aircraft sends a large share of all
-points. Step 3 never pairs tuples: each tuple emits its projections onto the
-fill patterns present in its group (at most 127) and an anti join removes
-tuples that equal a fuller tuple's projection.
+points. Step 3 never pairs tuples: each tuple emits itself and its
+projections onto the fill patterns present in its group (at most 127), and
+one aggregate per tuple value keeps the tuples nobody projects onto.
 """
 
 from __future__ import annotations
@@ -71,33 +71,34 @@ def _filled_mask(attrs: list[str]) -> Column:
                   enumerate(attrs), F.lit(0))
 
 
-def proper_projections(sigs: DataFrame, keys: list[str] = DAY_KEYS,
-                       attrs: list[str] = IDENTITY_ATTRS) -> DataFrame:
-    """Projections of each signature onto the fill patterns of smaller tuples of its group.
-
-    A tuple is dominated exactly when it equals the projection of another
-    tuple of the same keys onto its own filled fields, where that other tuple
-    fills strictly more. Only fill patterns that occur in the group are
-    needed: at most 2^7 small integers per group, gathered with a window, so
-    the expansion is bounded per tuple and no pairs of tuples are formed.
-    """
-    filled = _filled_mask(attrs)
-    by_group = Window.partitionBy(*keys)
-    staged = sigs.select(*keys, *attrs, filled.alias("_filled"))
-    with_patterns = staged.select("*", F.collect_set("_filled").over(by_group).alias("_patterns"))
-    projected = (with_patterns.select(*keys, *attrs, "_filled", F.explode("_patterns").alias("_keep"))
-                 .filter((F.col("_keep").bitwiseAND(F.col("_filled")) == F.col("_keep"))
-                         & (F.col("_keep") != F.col("_filled"))))
-    return (projected
-            .select(*keys, *[F.when((F.col("_keep").bitwiseAND(F.lit(1 << i))) != 0, F.col(a))
-                             .otherwise(F.lit("")).alias(a) for i, a in enumerate(attrs)])
-            .distinct())
-
-
 def undominated_signatures(sigs: DataFrame, keys: list[str] = DAY_KEYS,
                            attrs: list[str] = IDENTITY_ATTRS) -> DataFrame:
-    """Drop each tuple that another tuple of the same keys covers with more filled fields."""
-    return sigs.join(proper_projections(sigs, keys, attrs), on=[*keys, *attrs], how="left_anti")
+    """Drop each tuple that another tuple of the same keys covers with more filled fields.
+
+    A tuple is dominated exactly when it equals the projection of a fuller
+    tuple of its group onto the tuple's own filled fields. Every signature
+    therefore emits itself and its projections onto the smaller fill patterns
+    present in its group (at most 2^7 small integers, gathered with a
+    window); one aggregate per tuple value then keeps the tuples that are
+    present and that no other tuple projects onto. There is no join and no
+    pair of tuples, and the group partitioning of the window is reused by the
+    aggregate.
+    """
+    filled = _filled_mask(attrs)
+    staged = sigs.select(*keys, *attrs, "time", "n", filled.alias("_filled"))
+    patterns = F.collect_set("_filled").over(Window.partitionBy(*keys))
+    emitted = (staged.withColumn("_patterns", patterns)
+               .select(*keys, *attrs, "time", "n", "_filled", F.explode("_patterns").alias("_keep"))
+               .filter(F.col("_keep").bitwiseAND(F.col("_filled")) == F.col("_keep")))
+    is_self = F.col("_keep") == F.col("_filled")
+    values = emitted.select(
+        *keys, *[F.when(F.col("_keep").bitwiseAND(F.lit(1 << i)) != 0, F.col(a)).otherwise(F.lit("")).alias(a)
+                 for i, a in enumerate(attrs)],
+        is_self.alias("_self"), F.when(is_self, F.col("time")).alias("time"), F.when(is_self, F.col("n")).alias("n"))
+    verdict = values.groupBy(*keys, *attrs).agg(
+        F.max("_self").alias("_present"), F.min("_self").alias("_only_self"),
+        F.min("time").alias("time"), F.max("n").alias("n"))
+    return verdict.filter(F.col("_present") & F.col("_only_self")).drop("_present", "_only_self")
 
 
 def pick_representative(survivors: DataFrame, keys: list[str] = DAY_KEYS,

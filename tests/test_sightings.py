@@ -84,10 +84,10 @@ def test_year_zero_conflicts_with_a_real_year(spark):
 
 
 def test_projections_never_pair_tuples(spark):
-    """The dominance plan has no cartesian product or nested-loop join."""
+    """The daily plan has no join at all and scans the points once."""
     obs = spark.createDataFrame([], SCHEMA)
-    plan = ops.undominated_signatures(ops.distinct_signatures(obs))._jdf.queryExecution().executedPlan().toString()
-    assert "Cartesian" not in plan and "NestedLoop" not in plan
+    plan = ops.daily_airframes(obs, "2026-03-01", "2026-03-29")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan
 
 
 def test_daily_airframes_agrees_with_sql(spark, medium):
