@@ -129,11 +129,16 @@ def sightings_registry_fusion(spark: SparkSession, root: str) -> DataFrame:
         F.min(F.struct("registration_number", "airframe_id", "registrant_name")).alias("_reg"))
     reg_side = per_day.select(F.col("transponder_code_hex").alias("_addr"), F.col("download_date").alias("_at"),
                               F.lit(0).alias("_kind"), "_reg")
-    sight_side = daily.select(F.when(~F.contains(F.col("icao"), F.lit("~")), F.upper("icao")).alias("_addr"),
-                              F.col("day").alias("_at"), F.lit(1).alias("_kind"), "icao", "day", "r")
+    # Non-ICAO addresses never match; they skip the window instead of forming one null-key group.
+    addr = F.when(~F.contains(F.col("icao"), F.lit("~")), F.upper("icao"))
+    sight_side = daily.filter(addr.isNotNull()).select(
+        addr.alias("_addr"), F.col("day").alias("_at"), F.lit(1).alias("_kind"), "icao", "day", "r")
+    unmatched = daily.filter(addr.isNull()).select("icao", "day", "r", F.lit(None).cast(per_day.schema["_reg"].dataType)
+                                                   .alias("_match"))
     timeline = reg_side.unionByName(sight_side, allowMissingColumns=True)
     w = Window.partitionBy("_addr").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = timeline.select("*", F.last("_reg", ignorenulls=True).over(w).alias("_match")).filter(F.col("_kind") == 1)
+    matched = (timeline.select("*", F.last("_reg", ignorenulls=True).over(w).alias("_match"))
+               .filter(F.col("_kind") == 1).select("icao", "day", "r", "_match").unionByName(unmatched))
     reg = F.col("_match.registration_number")
     return matched.select(
         "icao", "day", "r", reg.alias("registration_number"), F.col("_match.airframe_id").alias("airframe_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerolake.operators import intake as ops_intake
 from aerolake.operators import submissions as ops
 from aerolake.session import scratch_path
-from aerolake.sources import releases
+from aerolake.sources import files, releases
 from aerolake.sources.tables import read_table
 
 # Default stamping time of accepted batches.
@@ -160,18 +160,20 @@ def submission_intake(spark: SparkSession, root: str, now: dt.datetime = DEFAULT
     result = (stamped.select("batch_id", "path").join(rows, "path")
               .select("batch_id", "path", "pos", "contributor_uuid", "contributor_name", "creation_timestamp",
                       "registration_number", "transponder_code_hex"))
-    if out_root is not None:
-        land_batches(stamped, routed, out_root)
+    land_batches(stamped, routed, out_root or scratch_path(spark, "intake"))
     return result
 
 
-def land_batches(stamped: DataFrame, routed: DataFrame, out_root: str) -> None:
-    """Write accepted batch contents as text files partitioned by path, and the quarantine table."""
-    (stamped.select("path", "content").repartition("path")
-     .write.mode("errorifexists").partitionBy("path").text(f"{out_root}/accepted"))
+def land_batches(stamped: DataFrame, routed: DataFrame, out_root: str) -> list[str]:
+    """Write each accepted batch as one JSON file at its path, and the quarantine table."""
+    written = files.write_documents(stamped.select("path", "content"), f"{out_root}/accepted")
     routed.filter(F.col("status") == "rejected").drop("payload") \
         .write.mode("errorifexists").parquet(f"{out_root}/quarantine")
+    return written
+
+
+def read_contributed_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed submissions of a folder of contributed ``*.json`` files (object or array each)."""
+    return ops.records(ops.parse_files(files.read_documents(spark, root)))
 
 
-def intake_scratch(spark: SparkSession) -> str:
-    return scratch_path(spark, "intake")

@@ -81,3 +81,27 @@ def test_first_versions_keep_the_earliest_row(spark, small):
                 .groupBy("fingerprint").agg(F.min("download_date").alias("download_date")).collect()}
     assert all(r.download_date == earliest[r.fingerprint] for r in first)
     assert len(first) == len(earliest)
+
+
+def test_fusion_matches_brute_force(spark, small):
+    from aerolake.plans import sightings
+    got = sorted(map(tuple, plans.sightings_registry_fusion(spark, small).collect()), key=repr)
+    daily = sightings.daily_airframes_with_day(spark, small).collect()
+    flat = plans.flatten_registry(spark, small).select(
+        "download_date", "transponder_code_hex", "registration_number", "airframe_id", "registrant_name").distinct()
+    by_addr = {}
+    for f in flat.collect():
+        by_addr.setdefault(f.transponder_code_hex, []).append(f)
+    want = []
+    for d in daily:
+        match = None
+        if "~" not in d.icao:
+            cands = [f for f in by_addr.get(d.icao.upper(), []) if f.download_date <= d.export_day]
+            if cands:
+                top = max(c.download_date for c in cands)
+                match = min((c for c in cands if c.download_date == top),
+                            key=lambda c: (c.registration_number, c.airframe_id, c.registrant_name))
+        reg = match.registration_number if match else None
+        want.append((d.icao, d.export_day, d.r, reg, match.airframe_id if match else None,
+                     match.registrant_name if match else None, None if d.r == "" or reg is None else d.r == reg))
+    assert got == sorted(want, key=repr)

@@ -112,3 +112,19 @@ def test_payload_fallback_order(spark):
     assert got[5] == (None, None)
     names = {r.batch_id: r.contributor_name for r in intake.contributor_names(forms).collect()}
     assert names[1] == "Ann" and names[2] is None and names[3] is None
+
+
+def test_documents_land_at_their_paths(spark):
+    import tempfile
+
+    from aerolake.sources import files
+    out = tempfile.mkdtemp(prefix="docs-", dir="/tmp")
+    # Made-up documents with nested folders and multi-line content.
+    docs = spark.createDataFrame([("community/2026-03-01/a_1.json", '[\n  {\n    "registration_number": "N1"\n  }\n]'),
+                                  ("community/2026-03-02/b_2.json", '{"airframe_id": "X|Y|Z"}')],
+                                 "path string, content string")
+    written = files.write_documents(docs, f"file:{out}/landed")
+    assert len(written) == 2
+    back = {r.path.split("/landed/")[1]: r.content.rstrip("\n") for r in
+            files.read_documents(spark, f"file:{out}/landed").collect()}
+    assert back == {r.path: r.content for r in docs.collect()}
