@@ -57,3 +57,40 @@ DAILY_AIRCRAFT_COUNTS_SQL = f"""
   FROM ({_IN_RANGE_ROWS}) rows
   GROUP BY export_day
 """
+
+OBSERVATIONS_IN_RANGE_SQL = """
+  SELECT time, icao, export_day, r, t, "dbFlags", "ownOp", year, "desc", aircraft_category
+  FROM observations
+  WHERE export_day >= DATE '2026-03-01' AND export_day < DATE '2026-03-29'
+    AND DATE '1970-01-01' + CAST(floor(epoch_us(time) / 86400000000) AS INTEGER) = export_day
+"""
+
+BLANK_FILLED_ATTRIBUTES_SQL = """
+  SELECT time, icao, coalesce(CAST(r AS VARCHAR), '') AS r, coalesce(CAST(t AS VARCHAR), '') AS t,
+         coalesce(CAST("dbFlags" AS VARCHAR), '') AS "dbFlags", coalesce(CAST("ownOp" AS VARCHAR), '') AS "ownOp",
+         coalesce(CAST(year AS VARCHAR), '') AS year, coalesce(CAST("desc" AS VARCHAR), '') AS "desc",
+         coalesce(CAST(aircraft_category AS VARCHAR), '') AS aircraft_category
+  FROM observations
+"""
+
+_DAILY_WITH_DAY = f"""
+  SELECT icao, export_day, r, t
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY icao, export_day
+      ORDER BY n DESC, time, "dbFlags", "ownOp", year, "desc", aircraft_category, r, t) AS rn
+    FROM ({_UNDOMINATED}) u) ranked
+  WHERE rn = 1
+"""
+
+IDENTITY_CHANGES_SQL = f"""
+  WITH d AS (
+    SELECT icao, export_day, r, t,
+           lag(r) OVER (PARTITION BY icao ORDER BY export_day) AS prev_r,
+           lag(t) OVER (PARTITION BY icao ORDER BY export_day) AS prev_t
+    FROM ({_DAILY_WITH_DAY}) daily)
+  SELECT icao, export_day AS day, 'r' AS field, prev_r AS old_value, r AS new_value FROM d
+  WHERE prev_r <> '' AND r <> '' AND prev_r <> r
+  UNION ALL
+  SELECT icao, export_day AS day, 't' AS field, prev_t AS old_value, t AS new_value FROM d
+  WHERE prev_t <> '' AND t <> '' AND prev_t <> t
+"""
