@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 DATA_SOURCE = "adsb.lol"
 POINT_SLOTS = 14
@@ -109,14 +108,18 @@ def same_name_key(path: Column) -> list[Column]:
 def documents(files: DataFrame, shadow: bool = True) -> DataFrame:
     """Decompressed, parsed documents with their rejection reason (null when accepted).
 
-    With ``shadow``, only the greatest path among copies of a trace counts;
-    this is decided on the compressed rows so the shuffle carries the fewest
-    bytes. Incremental readers pass ``shadow=False`` and apply the rule over
-    every file seen.
+    With ``shadow``, only the greatest path among copies of a trace counts.
+    The winner of each group is an aggregate over paths alone (combined
+    map-side, so a trace with very many copies stays cheap), joined back on
+    the unique path. Incremental readers pass ``shadow=False`` and apply the
+    rule over every file seen.
     """
     if shadow:
-        latest = F.max("path").over(Window.partitionBy(*same_name_key(F.col("path"))))
-        flagged = files.select("path", "content", (F.col("path") != latest).alias("_shadowed"))
+        winners = (files.select("path").groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(
+            same_name_key(F.col("path")))]).agg(F.max("path").alias("path"))
+                   .select("path", F.lit(False).alias("_shadowed")))
+        flagged = (files.select("path", "content").join(winners, "path", "left")
+                   .select("path", "content", F.coalesce("_shadowed", F.lit(True)).alias("_shadowed")))
     else:
         flagged = files.select("path", "content", F.lit(False).alias("_shadowed"))
     unzipped = flagged.select("path", "_shadowed", gunzip_text(F.col("content")).alias("_z"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from aerolake.sources import traces
 from aerolake.streaming.runner import batch_folder, read_batches, run_until_caught_up
@@ -36,8 +35,9 @@ def run(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_
 
 def _latest_paths(spark: SparkSession, sink: str) -> DataFrame:
     seen = read_batches(spark, sink, "files", "path string").distinct()
-    latest = F.max("path").over(Window.partitionBy(*traces.same_name_key(F.col("path"))))
-    return seen.select("path", (F.col("path") == latest).alias("latest"))
+    winners = (seen.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(traces.same_name_key(F.col("path")))])
+               .agg(F.max("path").alias("path")).select("path", F.lit(True).alias("latest")))
+    return seen.join(winners, "path", "left").select("path", F.coalesce("latest", F.lit(False)).alias("latest"))
 
 
 def read_observations(spark: SparkSession, sink: str) -> DataFrame:
