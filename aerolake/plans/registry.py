@@ -176,3 +176,15 @@ def airframe_identity_links(spark: SparkSession, root: str) -> DataFrame:
              .unionByName(identity.edges_from(flat, F.col("transponder_code_hex"), F.col("registration_number")))
              .unionByName(identity.edges_from(recs, F.col("transponder_code_hex"), F.col("registration_number"))))
     return identity.clusters_with_size(identity.connected_components(edges))
+
+
+def registry_current_records(spark: SparkSession, root: str) -> DataFrame:
+    """The newest known record version of each registration in the continued history.
+
+    An arg-max aggregate per registration over the versions (newest download
+    date, ties broken by the version's values), combined map-side.
+    """
+    versions = registry_backfill(spark, root)
+    cols = versions.columns
+    newest = F.max(F.struct(*[F.col(c) for c in cols])).alias("_v")
+    return versions.groupBy("registration_number").agg(newest).select(*[F.col(f"_v.{c}").alias(c) for c in cols])

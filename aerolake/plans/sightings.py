@@ -157,3 +157,22 @@ def release_date_range(spark: SparkSession, release: DataFrame, today) -> DataFr
         F.min(F.to_date(releases.parse_iso_time(F.col("time").cast("string")))).alias("t0"))
     return named.select(F.coalesce("s", "t0", today).alias("start_date"),
                         F.when(F.col("s").isNotNull(), F.col("e")).otherwise(today).alias("end_date"))
+
+
+def aircraft_activity(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """Per aircraft over the period: days sighted, first and last day, distinct registrations and
+    type codes, and the registration of its latest day that had one.
+
+    One aggregate over the daily sightings (one row per aircraft-day), so an
+    aircraft's work is bounded by its number of days.
+    """
+    daily = daily_airframes_with_day(spark, root, start, end)
+    filled_r = F.when(F.col("r") != "", F.col("r"))
+    filled_t = F.when(F.col("t") != "", F.col("t"))
+    return daily.groupBy("icao").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min("export_day").alias("first_day"),
+        F.max("export_day").alias("last_day"),
+        F.count_distinct(filled_r).alias("registrations"),
+        F.count_distinct(filled_t).alias("types"),
+        F.max_by(filled_r, F.when(filled_r.isNotNull(), F.col("export_day"))).alias("last_registration"))

@@ -94,3 +94,12 @@ IDENTITY_CHANGES_SQL = f"""
   SELECT icao, export_day AS day, 't' AS field, prev_t AS old_value, t AS new_value FROM d
   WHERE prev_t <> '' AND t <> '' AND prev_t <> t
 """
+
+AIRCRAFT_ACTIVITY_SQL = f"""
+  SELECT icao, count(*) AS days, min(export_day) AS first_day, max(export_day) AS last_day,
+         count(DISTINCT CASE WHEN r <> '' THEN r END) AS registrations,
+         count(DISTINCT CASE WHEN t <> '' THEN t END) AS types,
+         arg_max(CASE WHEN r <> '' THEN r END, CASE WHEN r <> '' THEN export_day END) AS last_registration
+  FROM ({_DAILY_WITH_DAY}) daily
+  GROUP BY icao
+"""

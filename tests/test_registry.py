@@ -105,3 +105,14 @@ def test_fusion_matches_brute_force(spark, small):
         want.append((d.icao, d.export_day, d.r, reg, match.airframe_id if match else None,
                      match.registrant_name if match else None, None if d.r == "" or reg is None else d.r == reg))
     assert got == sorted(want, key=repr)
+
+
+def test_current_records_are_the_newest_version(spark, small):
+    versions = plans.registry_backfill(spark, small).collect()
+    newest = {}
+    for v in versions:
+        key = v.registration_number
+        if key not in newest or tuple(v) > tuple(newest[key]):
+            newest[key] = v
+    got = {r.registration_number: tuple(r) for r in plans.registry_current_records(spark, small).collect()}
+    assert got == {k: tuple(v) for k, v in newest.items()}
