@@ -247,3 +247,32 @@ def fleet_catalog_export(spark: SparkSession, root: str, out_root: str | None =
     generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
     catalogs.write_catalog_documents(catalog, out_root, generated_at)
     return catalogs.document_summary(catalog)
+
+
+def render_fleet_report(report: DataFrame, by_type: DataFrame) -> str:
+    """Markdown summary of the fleet figures: one line per airline and for all airlines.
+
+    The inputs are already aggregated (a few rows per airline), so they are
+    gathered to format the text.
+    """
+    rows = sorted(report.collect(), key=lambda r: (r.airline_code == reports.ALL, r.airline_code))
+    types = {}
+    for r in by_type.orderBy("airline_code", "rank").collect():
+        types.setdefault(r.airline_code, []).append(f"{r.label} ({r.aircraft})")
+    lines = ["| Airline | Aircraft | Types | Layouts | WiFi | High-speed | Largest type |",
+             "|---|---:|---:|---:|---:|---:|---|"]
+    for r in rows:
+        lines.append(f"| {r.airline_code} | {r.aircraft} | {r.types} | {r.configs} | {r.wifi_pct}% | "
+                     f"{r.high_speed_pct}% | {r.top_label or '-'} |")
+    for code in sorted(types):
+        lines.append("")
+        lines.append(f"**{code}**: " + ", ".join(types[code]))
+    return "\n".join(lines) + "\n"
+
+
+def publish_fleet_report(spark: SparkSession, root: str, out_path: str) -> str:
+    """Render the fleet report and write it as one Markdown text file under ``out_path``."""
+    catalog = read_catalog(spark, root)
+    text = render_fleet_report(reports.fleet_report(catalog), reports.fleet_by_type(catalog))
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(out_path)
+    return text

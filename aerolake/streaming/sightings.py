@@ -44,7 +44,7 @@ def run(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         best = ops.pick_representative(ops.undominated_signatures(batch))
         (best.select(*ops.SIGHTING_COLUMNS, F.col("export_day").alias("day"))
-         .write.mode("overwrite").parquet(batch_folder(sink, "sightings", batch_id)))
+         .write.mode("overwrite").partitionBy("day").parquet(batch_folder(sink, "sightings", batch_id)))
 
     run_until_caught_up(closed_signatures(stream, start, end, lateness), process, checkpoint)
 

@@ -25,7 +25,7 @@ def run(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         traces.observations(batch, shadow=False, keep_path=True).write.mode("overwrite") \
-            .parquet(batch_folder(sink, "observations", batch_id))
+            .partitionBy("export_day").parquet(batch_folder(sink, "observations", batch_id))
         traces.rejects(batch, shadow=False).write.mode("overwrite").parquet(batch_folder(sink, "rejects", batch_id))
         batch.select("path").write.mode("overwrite").parquet(batch_folder(sink, "files", batch_id))
         batch.unpersist()

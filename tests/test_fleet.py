@@ -111,3 +111,23 @@ def test_percentages_divide_first(spark):
     from aerolake.functions.common import round_half_up_pct
     df = spark.createDataFrame([(1, 8), (23, 40), (0, 0)], "c long, t long")
     assert [r.p for r in df.select(round_half_up_pct(F.col("c"), F.col("t")).alias("p")).collect()] == [13, 57, 0]
+
+
+def test_publish_daily_update_writes_a_new_version(spark, small):
+    import datetime
+    import tempfile
+
+    from aerolake.sources import catalogs
+    out = "file:" + tempfile.mkdtemp(prefix="fleet-publish-", dir="/tmp") + "/run"
+    written = plans.publish_daily_update(spark, small, out, day=datetime.date(2026, 3, 1))
+    expected, changes = plans.daily_update(spark, small, datetime.date(2026, 3, 1))
+    back = catalogs.read_catalog_documents(spark, written["catalog"])
+    assert _view(back) == _view(expected)
+    assert spark.read.json(written["changes"]).count() == changes.count()
+    assert spark.read.json(written["summary"]).count() == plans.update_summary(spark, small).count()
+
+
+def test_report_renders(spark, small):
+    catalog = plans.read_catalog(spark, small)
+    text = plans.render_fleet_report(reports.fleet_report(catalog), reports.fleet_by_type(catalog))
+    assert text.startswith("| Airline |") and "| ALL |" in text

@@ -116,3 +116,19 @@ def test_current_records_are_the_newest_version(spark, small):
             newest[key] = v
     got = {r.registration_number: tuple(r) for r in plans.registry_current_records(spark, small).collect()}
     assert got == {k: tuple(v) for k, v in newest.items()}
+
+
+def test_publish_daily_release_round_trip(spark, small):
+    import tempfile
+
+    from aerolake.sources import releases
+    out = "file:" + tempfile.mkdtemp(prefix="registry-publish-", dir="/tmp") + "/run"
+    result = plans.publish_daily_release(spark, small, out)
+    merged = plans.registry_daily_release(spark, small)
+    back = releases.read_text_csv(spark, result["history"], merged.columns)
+    assert normalise(back.collect()) == normalise(merged.collect())
+    assert spark.read.parquet(result["fingerprints"]).count() == back.count() - (
+        back.count() - ops.with_fingerprint(back, ops.CONTENT_COLUMNS).select("fingerprint").distinct().count())
+    # the next day's merge can use the stored fingerprints instead of re-hashing the history
+    again = plans.publish_daily_release(spark, small, out + "-next", history_fingerprints=result["fingerprints"])
+    assert again["date_regressions"] >= 0
