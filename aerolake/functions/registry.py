@@ -63,13 +63,31 @@ def _canonical_from_parts(raw: Column, t: Column, as_list: Column, exact: Column
             .otherwise(t))
 
 
+def _cell_parts(x: Column) -> Column:
+    """Per cell, once: raw text, trimmed text, and the list / number parses when its shape allows."""
+    t = strip_text(x)
+    return F.struct(x.alias("raw"), t.alias("t"))
+
+
+def _parsed_parts(p: Column) -> Column:
+    t = p["t"]
+    return F.struct(p["raw"].alias("raw"), t.alias("t"),
+                    F.when(t.startswith("["), _parse_list(t)).alias("l"),
+                    F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,18)")).alias("d"),
+                    F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")).alias("f"))
+
+
 def canonical_cells(cols: list[str]) -> Column:
     """Array of the canonical texts of the given cells.
 
     The rule is written once and applied to each element, which keeps the
-    plan small however many columns a table has.
+    plan small however many columns a table has. Shared parts of the rule
+    (trimmed text, list and number parses) are computed once per cell in
+    earlier passes, and the rule itself only reads them.
     """
-    return F.transform(F.array(*[F.col(c).cast("string") for c in cols]), canonical_cell)
+    raw = F.array(*[F.col(c).cast("string") for c in cols])
+    parts = F.transform(F.transform(raw, _cell_parts), _parsed_parts)
+    return F.transform(parts, lambda p: _canonical_from_parts(p["raw"], p["t"], p["l"], p["d"], p["f"]))
 
 
 def with_canonical(df: DataFrame, cols: list[str], prefix: str = "_canon_") -> DataFrame:
