@@ -5,7 +5,7 @@ own label and repeatedly takes the least label among itself and its
 neighbours, until no label changes. Each round is one join and one
 aggregate over the edge list; lineage is cut with ``checkpoint()`` every
 round so long chains do not grow the plan. The number of rounds is the
-graph's diameter, and the driver only reads one count per round.
+graph's diameter, and Spark's driver only reads one count per round.
 """
 
 from __future__ import annotations

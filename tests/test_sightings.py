@@ -21,7 +21,7 @@ def _ts(day, h, m=0):
 
 
 def brute_force_daily(rows):
-    """Reference computation of the daily sightings in plain Python, pairs and all."""
+    """Brute-force computation of the daily sightings in plain Python, pairs and all."""
     attrs = ops.IDENTITY_ATTRS
     groups = {}
     for r in rows:
