@@ -53,7 +53,7 @@ def write_catalog_documents(catalog: DataFrame, out_root: str, generated_at: dt.
     """
     spark = catalog.sparkSession
     staging = f"{out_root.rstrip('/')}/_staging"
-    (document_frame(catalog, generated_at).repartition(1, "airline_code")
+    (document_frame(catalog, generated_at).repartition("airline_code")
      .write.mode("errorifexists").option("ignoreNullFields", "false")
      .partitionBy("airline_code").json(staging))
     fs, root_path, jvm = _hadoop_fs(spark, out_root)
