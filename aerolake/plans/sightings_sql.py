@@ -103,3 +103,13 @@ AIRCRAFT_ACTIVITY_SQL = f"""
   FROM ({_DAILY_WITH_DAY}) daily
   GROUP BY icao
 """
+
+# Daily sightings of export days up to 2026-03-21 (a history ending that day plus the next day).
+DAILY_AIRFRAMES_THROUGH_DAY_SQL = f"""
+  SELECT time, icao, r, t, "dbFlags", "ownOp", year, "desc", aircraft_category
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY icao, export_day
+      ORDER BY n DESC, time, "dbFlags", "ownOp", year, "desc", aircraft_category, r, t) AS rn
+    FROM ({_UNDOMINATED}) u) ranked
+  WHERE rn = 1 AND export_day <= DATE '2026-03-21'
+"""
