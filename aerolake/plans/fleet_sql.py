@@ -58,3 +58,92 @@ FLIGHT_RECORDS_SQL = """
   FROM (SELECT *, unnest(range(len(operationalFlights))) AS i FROM flight_pages
         WHERE operationalFlights IS NOT NULL) pages
 """
+
+# The owning airline's aircraft of each flight's first leg, pages fetched twice counted once.
+_SEEN = """
+  WITH pages AS (
+    SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY airline, fetch_date, page_number ORDER BY fetched_at DESC) AS rn
+      FROM flight_pages) p WHERE rn = 1),
+  flights AS (
+    SELECT airline, fetch_date, CAST(page_number * 100 + i AS INTEGER) AS position,
+           operationalFlights[i + 1].flightLegs[1].aircraft AS a
+    FROM (SELECT *, unnest(range(len(operationalFlights))) AS i FROM pages
+          WHERE operationalFlights IS NOT NULL) f)
+  SELECT airline, fetch_date, nullif(a.registration, '') AS registration, nullif(a.typeCode, '') AS "typeCode",
+         nullif(a.typeName, '') AS "typeName", nullif(a.subFleetCodeId, '') AS "subFleetCode",
+         nullif(a.wifiEnabled, '') AS "wifiEnabled", nullif(a.highSpeedWifi, '') AS "highSpeedWifi",
+         nullif(a.satelliteConnectivityOnBoard, '') AS "satelliteConnectivity",
+         nullif(a.physicalPaxConfiguration, '') AS "physicalPaxConfiguration", position
+  FROM flights
+  WHERE nullif(a.registration, '') IS NOT NULL AND a.ownerAirlineCode = airline
+"""
+
+FLEET_AIRCRAFT_SEEN_SQL = _SEEN
+
+_LATEST = f"""
+  SELECT airline, fetch_date, registration,
+         arg_max({{'typeCode': "typeCode", 'typeName': "typeName", 'subFleetCode': "subFleetCode",
+                  'wifiEnabled': "wifiEnabled", 'highSpeedWifi': "highSpeedWifi",
+                  'satelliteConnectivity': "satelliteConnectivity",
+                  'physicalPaxConfiguration': "physicalPaxConfiguration"}}, position) AS last,
+         count(*) AS flights
+  FROM ({_SEEN}) seen
+  GROUP BY airline, fetch_date, registration
+"""
+
+LATEST_AIRCRAFT_PER_DAY_SQL = f"""
+  SELECT airline, fetch_date, registration, last."typeCode", last."typeName", last."subFleetCode",
+         last."wifiEnabled", last."highSpeedWifi", last."satelliteConnectivity", last."physicalPaxConfiguration",
+         flights
+  FROM ({_LATEST}) latest
+"""
+
+CONNECTIVITY_TIERS_SQL = f"""
+  SELECT airline, fetch_date, registration,
+         CASE WHEN last."wifiEnabled" IS NOT DISTINCT FROM 'Y' AND last."highSpeedWifi" IS NOT DISTINCT FROM 'Y'
+              THEN 'high-speed' WHEN last."wifiEnabled" IS NOT DISTINCT FROM 'Y' THEN 'low-speed' ELSE 'none' END
+           AS wifi,
+         CASE WHEN last."highSpeedWifi" IS NOT DISTINCT FROM 'Y' THEN 'Starlink' END AS wifi_provider,
+         last."satelliteConnectivity" IS NOT DISTINCT FROM 'Y' AS satellite
+  FROM ({_LATEST}) latest
+"""
+
+_CLASS_SUM = ("CAST(coalesce(list_sum(list_transform(list_filter(toks, lambda x: x[1] IN ({letters})), "
+              "lambda x: CAST(x[2:] AS INTEGER))), 0) AS INTEGER)")
+
+CABIN_SEAT_COUNTS_SQL = f"""
+  WITH layouts AS (
+    SELECT DISTINCT last."physicalPaxConfiguration" AS layout FROM ({_LATEST}) latest),
+  tokens AS (
+    SELECT layout, regexp_extract_all(coalesce(layout, ''), '[PFJCWSYM]\\d{{2,3}}') AS toks FROM layouts),
+  seats AS (
+    SELECT layout, {_CLASS_SUM.format(letters="'P', 'F'")} AS first,
+           {_CLASS_SUM.format(letters="'J', 'C'")} AS business,
+           {_CLASS_SUM.format(letters="'W', 'S'")} AS premium_economy,
+           {_CLASS_SUM.format(letters="'Y', 'M'")} AS economy
+    FROM tokens)
+  SELECT layout, first, business, premium_economy, economy,
+         nullif(first + business + premium_economy + economy, 0) AS total
+  FROM seats
+"""
+
+AIRCRAFT_TYPE_PARTS_SQL = f"""
+  SELECT type_name,
+         CASE WHEN contains(upper(type_name), 'AIRBUS') THEN 'Airbus'
+              WHEN contains(upper(type_name), 'BOEING') THEN 'Boeing'
+              WHEN contains(upper(type_name), 'EMBRAER') THEN 'Embraer' END AS manufacturer,
+         CASE WHEN regexp_extract(type_name, 'A(\\d{{3}})|(\\d{{3}})', 1) <> ''
+                THEN 'A' || regexp_extract(type_name, 'A(\\d{{3}})|(\\d{{3}})', 1)
+              ELSE nullif(regexp_extract(type_name, 'A(\\d{{3}})|(\\d{{3}})', 2), '') END AS model,
+         nullif(regexp_extract(type_name, '-(\\d+)', 1), '') AS variant
+  FROM (SELECT DISTINCT "typeName" AS type_name FROM ({_SEEN}) seen) names
+"""
+
+STALE_AIRCRAFT_SQL = f"""
+  SELECT c.airline_code, c.registration, c.tracking.last_seen AS last_seen
+  FROM fleet_catalog c
+  WHERE NOT EXISTS (SELECT 1 FROM ({_LATEST}) t WHERE t.fetch_date = DATE '2026-03-01'
+                    AND t.airline = c.airline_code AND t.registration = c.registration)
+    AND (c.tracking.last_seen IS NULL OR c.tracking.last_seen < DATE '2026-03-01' - INTERVAL 30 DAY)
+"""

@@ -18,6 +18,12 @@ CASES = [
     (fleet.wifi_summary, fleet_sql.WIFI_SUMMARY_SQL),
     (fleet.catalog_search, fleet_sql.CATALOG_SEARCH_SQL),
     (fleet.flight_records, fleet_sql.FLIGHT_RECORDS_SQL),
+    (fleet.fleet_aircraft_seen, fleet_sql.FLEET_AIRCRAFT_SEEN_SQL),
+    (fleet.latest_aircraft_per_day, fleet_sql.LATEST_AIRCRAFT_PER_DAY_SQL),
+    (fleet.connectivity_tiers, fleet_sql.CONNECTIVITY_TIERS_SQL),
+    (fleet.cabin_seat_counts, fleet_sql.CABIN_SEAT_COUNTS_SQL),
+    (fleet.aircraft_type_parts, fleet_sql.AIRCRAFT_TYPE_PARTS_SQL),
+    (fleet.stale_aircraft, fleet_sql.STALE_AIRCRAFT_SQL),
     (registry.registry_airframe_keys, registry_sql.REGISTRY_AIRFRAME_KEYS_SQL),
     (registry.registry_date_regressions, registry_sql.REGISTRY_DATE_REGRESSIONS_SQL),
 ]
