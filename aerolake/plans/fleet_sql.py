@@ -147,3 +147,46 @@ STALE_AIRCRAFT_SQL = f"""
                     AND t.airline = c.airline_code AND t.registration = c.registration)
     AND (c.tracking.last_seen IS NULL OR c.tracking.last_seen < DATE '2026-03-01' - INTERVAL 30 DAY)
 """
+
+# The day's records of 2026-03-01 with their tracked values, as the daily jobs compare them.
+_TODAY = f"""
+  SELECT airline AS airline_code, registration,
+         CASE WHEN last."wifiEnabled" IS NOT DISTINCT FROM 'Y' AND last."highSpeedWifi" IS NOT DISTINCT FROM 'Y'
+              THEN 'high-speed' WHEN last."wifiEnabled" IS NOT DISTINCT FROM 'Y' THEN 'low-speed' ELSE 'none' END
+           AS wifi,
+         CASE WHEN last."highSpeedWifi" IS NOT DISTINCT FROM 'Y' THEN 'Starlink' END AS wifi_provider,
+         last."physicalPaxConfiguration" AS layout, last."subFleetCode" AS sub_fleet
+  FROM ({_LATEST}) latest
+  WHERE fetch_date = DATE '2026-03-01'
+"""
+
+_TRACKED = """
+  SELECT t.airline_code, t.registration, c.registration IS NOT NULL AS known,
+         [{'p': 'connectivity.wifi', 'o': c.connectivity.wifi, 'n': t.wifi},
+          {'p': 'connectivity.wifi_provider', 'o': c.connectivity.wifi_provider, 'n': t.wifi_provider},
+          {'p': 'cabin.physical_configuration', 'o': c.cabin.physical_configuration, 'n': t.layout},
+          {'p': 'operator.sub_fleet_code', 'o': c.operator.sub_fleet_code, 'n': t.sub_fleet}] AS props
+  FROM ({today}) t LEFT JOIN fleet_catalog c
+    ON c.airline_code = t.airline_code AND c.registration = t.registration
+"""
+
+FLEET_DRY_RUN_SQL = f"""
+  WITH tracked AS ({_TRACKED.replace("{today}", _TODAY)}),
+  counted AS (
+    SELECT airline_code, registration, known,
+           len(list_filter(props, lambda x: x.o IS DISTINCT FROM x.n)) AS n
+    FROM tracked)
+  SELECT airline_code, registration,
+         CASE WHEN NOT known THEN 'new' WHEN n > 0 THEN 'updated' ELSE 'seen' END AS status,
+         CAST(CASE WHEN NOT known THEN 0 ELSE n END AS INTEGER) AS changes
+  FROM counted
+"""
+
+FLEET_CHANGES_SQL = f"""
+  WITH tracked AS ({_TRACKED.replace("{today}", _TODAY)}),
+  props AS (SELECT airline_code, registration, unnest(props) AS x FROM tracked WHERE known)
+  SELECT airline_code, registration, x.p AS property, x.o AS old_value, x.n AS new_value,
+         '2026-03-02T00:00:00.000Z' AS timestamp, 'airline_api' AS source
+  FROM props
+  WHERE x.o IS DISTINCT FROM x.n
+"""

@@ -17,3 +17,27 @@ REGISTRY_DATE_REGRESSIONS_SQL = """
     FROM ordered)
   SELECT row_number, previous_date, download_date FROM paired WHERE download_date < previous_date
 """
+
+_CELL = "CASE WHEN {c} IS NULL OR {c} = 'None' THEN '' ELSE {c} END"
+_FIELDS = [
+    ("registrant", "registrant_", ["name", "street", "city", "state", "zip_code", "county", "country", "type"]),
+    ("aircraft", "aircraft_", ["manufacturer", "model", "type", "seats"]),
+    ("engine", "engine_", ["manufacturer", "model", "type"]),
+]
+_NESTED = ",\n         ".join(
+    f"{_CELL.format(c=f'{s}.{f}')} AS {p}{f}" for s, p, fields in _FIELDS for f in fields)
+
+FLATTEN_REGISTRY_SQL = f"""
+  SELECT download_date, {_CELL.format(c='transponder_code_hex')} AS transponder_code_hex,
+         {_CELL.format(c='registration_number')} AS registration_number,
+         {_PART.format(c='aircraft.manufacturer')} || '|' || {_PART.format(c='aircraft.model')} || '|'
+         || {_PART.format(c='serial_number')} AS airframe_id,
+         {_CELL.format(c='transponder_code')} AS transponder_code,
+         {_CELL.format(c='unique_regulatory_id')} AS unique_regulatory_id,
+         {_CELL.format(c='serial_number')} AS serial_number,
+         {_CELL.format(c='aircraft_type')} AS aircraft_type_2, {_CELL.format(c='engine_type')} AS engine_type_2,
+         {_NESTED},
+         {_CELL.format(c='certification.classification')} AS certificate_classification,
+         coalesce(CAST(to_json(certification.operations) AS VARCHAR), '') AS certificate_operations
+  FROM registry_snapshots
+"""

@@ -24,6 +24,9 @@ CASES = [
     (fleet.cabin_seat_counts, fleet_sql.CABIN_SEAT_COUNTS_SQL),
     (fleet.aircraft_type_parts, fleet_sql.AIRCRAFT_TYPE_PARTS_SQL),
     (fleet.stale_aircraft, fleet_sql.STALE_AIRCRAFT_SQL),
+    (fleet.fleet_dry_run, fleet_sql.FLEET_DRY_RUN_SQL),
+    (fleet.fleet_changes, fleet_sql.FLEET_CHANGES_SQL),
+    (registry.flatten_registry, registry_sql.FLATTEN_REGISTRY_SQL),
     (registry.registry_airframe_keys, registry_sql.REGISTRY_AIRFRAME_KEYS_SQL),
     (registry.registry_date_regressions, registry_sql.REGISTRY_DATE_REGRESSIONS_SQL),
 ]
