@@ -190,3 +190,55 @@ FLEET_CHANGES_SQL = f"""
   FROM props
   WHERE x.o IS DISTINCT FROM x.n
 """
+
+# Publication order: type code (missing as '') then registration, by Unicode root collation.
+_ORDER = "icu_sort_key(coalesce({p}aircraft_type.iata_code, ''), 'und'), icu_sort_key({p}registration, 'und')"
+
+SORTED_CATALOG_SQL = f"""
+  SELECT airline_code, registration,
+         CAST(row_number() OVER (PARTITION BY airline_code ORDER BY {_ORDER.format(p='')}) AS INTEGER) AS rank
+  FROM fleet_catalog
+"""
+
+FLEET_BY_CONFIG_SQL = f"""
+  WITH rows AS (
+    SELECT airline_code, {_LABEL.format(c='aircraft_type.full_name')} AS label,
+           CASE WHEN cabin.physical_configuration IS NULL OR cabin.physical_configuration = '' THEN '-'
+                ELSE cabin.physical_configuration END AS layout, *
+    FROM fleet_catalog)
+  SELECT airline_code, label, layout,
+         CAST(coalesce(first(cabin.total_seats ORDER BY {_ORDER.format(p='')}), 0) AS INTEGER) AS seats,
+         count(*) AS aircraft, count(*) FILTER (WHERE connectivity.wifi = 'high-speed') AS high_speed,
+         {_PCT.format(c="count(*) FILTER (WHERE connectivity.wifi = 'high-speed')", t='count(*)')} AS high_speed_pct
+  FROM rows
+  GROUP BY airline_code, label, layout
+"""
+
+STALE_PREVIEW_SQL = f"""
+  WITH stale AS ({STALE_AIRCRAFT_SQL}),
+  ranked AS (
+    SELECT s.airline_code, s.registration,
+           row_number() OVER (PARTITION BY s.airline_code ORDER BY {_ORDER.format(p='c.')}) AS rank,
+           count(*) OVER (PARTITION BY s.airline_code) AS total
+    FROM stale s JOIN fleet_catalog c ON c.airline_code = s.airline_code AND c.registration = s.registration)
+  SELECT airline_code, CAST(rank AS INTEGER) AS rank, registration, greatest(total - least(total, 5), 0) AS remaining
+  FROM ranked WHERE rank <= 5
+"""
+
+UPDATE_SUMMARY_SQL = f"""
+  WITH labels AS ({FLEET_DRY_RUN_SQL}),
+  by_status AS (
+    SELECT airline_code, count(*) FILTER (WHERE status = 'new') AS new,
+           count(*) FILTER (WHERE status = 'updated') AS updated, count(*) FILTER (WHERE status = 'seen') AS seen
+    FROM labels GROUP BY airline_code),
+  changes AS (SELECT airline_code, count(*) AS changes FROM ({FLEET_CHANGES_SQL}) c GROUP BY airline_code),
+  sizes AS (
+    SELECT airline_code, sum(n) AS catalog_size FROM (
+      SELECT airline_code, count(*) AS n FROM fleet_catalog GROUP BY airline_code
+      UNION ALL SELECT airline_code, new FROM by_status) s GROUP BY airline_code)
+  SELECT coalesce(s.airline_code, b.airline_code) AS airline_code, coalesce(b.new, 0) AS new,
+         coalesce(b.updated, 0) AS updated, coalesce(b.seen, 0) AS seen, coalesce(c.changes, 0) AS changes,
+         CAST(coalesce(s.catalog_size, 0) AS BIGINT) AS catalog_size
+  FROM sizes s FULL JOIN by_status b ON s.airline_code = b.airline_code
+  LEFT JOIN changes c ON c.airline_code = coalesce(s.airline_code, b.airline_code)
+"""

@@ -26,6 +26,10 @@ CASES = [
     (fleet.stale_aircraft, fleet_sql.STALE_AIRCRAFT_SQL),
     (fleet.fleet_dry_run, fleet_sql.FLEET_DRY_RUN_SQL),
     (fleet.fleet_changes, fleet_sql.FLEET_CHANGES_SQL),
+    (fleet.sorted_catalog, fleet_sql.SORTED_CATALOG_SQL),
+    (fleet.fleet_by_config, fleet_sql.FLEET_BY_CONFIG_SQL),
+    (fleet.stale_preview, fleet_sql.STALE_PREVIEW_SQL),
+    (fleet.update_summary, fleet_sql.UPDATE_SUMMARY_SQL),
     (registry.flatten_registry, registry_sql.FLATTEN_REGISTRY_SQL),
     (registry.registry_airframe_keys, registry_sql.REGISTRY_AIRFRAME_KEYS_SQL),
     (registry.registry_date_regressions, registry_sql.REGISTRY_DATE_REGRESSIONS_SQL),
