@@ -242,3 +242,59 @@ UPDATE_SUMMARY_SQL = f"""
   FROM sizes s FULL JOIN by_status b ON s.airline_code = b.airline_code
   LEFT JOIN changes c ON c.airline_code = coalesce(s.airline_code, b.airline_code)
 """
+
+CATALOG_DOCUMENTS_SCAN_SQL = """
+  SELECT airline_code, registration, status, tracking.last_seen AS last_seen,
+         CAST(len(history) AS INTEGER) AS history_entries
+  FROM fleet_catalog
+"""
+
+FLEET_CATALOG_EXPORT_SQL = f"""
+  SELECT airline_code, CAST(count(*) AS INTEGER) AS aircraft_count,
+         list(registration ORDER BY {_ORDER.format(p='')}) AS registrations,
+         CAST(sum(len(history)) AS BIGINT) AS history_entries
+  FROM fleet_catalog GROUP BY airline_code
+"""
+
+FLEET_CHANGE_LOG_SQL = f"""
+  WITH existing AS (
+    SELECT airline_code, registration, unnest(history) AS h FROM fleet_catalog),
+  fresh AS ({FLEET_CHANGES_SQL})
+  SELECT airline_code, registration, h.property, h.old_value, h.new_value, h.timestamp, h.source FROM existing
+  UNION ALL
+  SELECT f.airline_code, f.registration, f.property, f.old_value, f.new_value, f.timestamp, f.source
+  FROM fresh f JOIN fleet_catalog c ON c.airline_code = f.airline_code AND c.registration = f.registration
+  WHERE NOT list_contains(list_transform(c.history, lambda h: [h.timestamp, h.property, h.old_value, h.new_value]),
+                          [f.timestamp, f.property, f.old_value, f.new_value])
+"""
+
+CATALOG_VIOLATIONS_SQL = """
+  WITH base AS (SELECT * FROM fleet_catalog),
+  checks AS (
+    SELECT airline_code, registration, 'registration' AS field, 'required' AS rule FROM base WHERE registration IS NULL
+    UNION ALL SELECT airline_code, registration, 'airline_code', 'required' FROM base WHERE airline_code IS NULL
+    UNION ALL SELECT airline_code, registration, 'airline_name', 'required' FROM base WHERE airline_name IS NULL
+    UNION ALL SELECT airline_code, registration, 'airline_code', 'pattern' FROM base
+      WHERE airline_code IS NOT NULL AND NOT regexp_full_match(airline_code, '[A-Z0-9]{2}')
+    UNION ALL SELECT airline_code, registration, 'status', 'enum' FROM base
+      WHERE status IS NULL OR status NOT IN ('active', 'stored', 'maintenance', 'retired')
+    UNION ALL SELECT airline_code, registration, 'connectivity.wifi', 'enum' FROM base
+      WHERE connectivity.wifi IS NOT NULL AND connectivity.wifi NOT IN ('none', 'low-speed', 'high-speed')
+    UNION ALL SELECT airline_code, registration, 'cabin.total_seats', 'minimum' FROM base WHERE cabin.total_seats < 0
+    UNION ALL SELECT airline_code, registration, 'cabin.classes.first', 'minimum' FROM base WHERE cabin.classes.first < 0
+    UNION ALL SELECT airline_code, registration, 'cabin.classes.business', 'minimum' FROM base
+      WHERE cabin.classes.business < 0
+    UNION ALL SELECT airline_code, registration, 'cabin.classes.premium_economy', 'minimum' FROM base
+      WHERE cabin.classes.premium_economy < 0
+    UNION ALL SELECT airline_code, registration, 'cabin.classes.economy', 'minimum' FROM base
+      WHERE cabin.classes.economy < 0
+    UNION ALL SELECT airline_code, registration, 'tracking.total_flights', 'minimum' FROM base
+      WHERE tracking.total_flights < 0),
+  entries AS (SELECT airline_code, registration, unnest(history) AS h FROM base)
+  SELECT * FROM checks
+  UNION ALL SELECT airline_code, registration, 'history.timestamp', 'required' FROM entries WHERE h.timestamp IS NULL
+  UNION ALL SELECT airline_code, registration, 'history.property', 'required' FROM entries WHERE h.property IS NULL
+  UNION ALL SELECT airline_code, registration, 'history.source', 'enum' FROM entries
+    WHERE h.source IS NOT NULL
+      AND h.source NOT IN ('flight_api', 'airline_api', 'manual', 'planespotters', 'community')
+"""

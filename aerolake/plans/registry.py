@@ -55,7 +55,10 @@ def registry_first_versions(spark: SparkSession, root: str) -> DataFrame:
 def align_snapshot_columns(spark: SparkSession, root: str, day=None) -> DataFrame:
     """The latest (or given) snapshot projected onto the history's column list, as text."""
     flat = ops.flatten(read_snapshots(spark, root))
-    day = _date(day) if day is not None else flat.agg(F.max("download_date")).first()[0]
+    if day is None:
+        # The newest snapshot date from a one-column scan (Parquet min/max statistics make it cheap).
+        day = read_table(spark, root, "registry_snapshots", ["download_date"]).agg(F.max("download_date")).first()[0]
+    day = _date(day)
     history_columns = read_history(spark, root).columns
     return ops.align(flat.filter(F.col("download_date") == F.lit(day)), history_columns)
 

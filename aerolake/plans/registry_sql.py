@@ -41,3 +41,11 @@ FLATTEN_REGISTRY_SQL = f"""
          coalesce(CAST(to_json(certification.operations) AS VARCHAR), '') AS certificate_operations
   FROM registry_snapshots
 """
+
+ALIGN_SNAPSHOT_COLUMNS_SQL = f"""
+  SELECT strftime(download_date, '%Y-%m-%d') AS download_date, * EXCLUDE (download_date)
+  FROM ({FLATTEN_REGISTRY_SQL}) flat
+  WHERE download_date = (SELECT max(download_date) FROM registry_snapshots)
+"""
+
+REGISTRY_HISTORY_ROUNDTRIP_SQL = "SELECT * FROM registry_history"

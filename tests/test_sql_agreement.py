@@ -30,6 +30,10 @@ CASES = [
     (fleet.fleet_by_config, fleet_sql.FLEET_BY_CONFIG_SQL),
     (fleet.stale_preview, fleet_sql.STALE_PREVIEW_SQL),
     (fleet.update_summary, fleet_sql.UPDATE_SUMMARY_SQL),
+    (fleet.fleet_catalog_export, fleet_sql.FLEET_CATALOG_EXPORT_SQL),
+    (fleet.fleet_change_log, fleet_sql.FLEET_CHANGE_LOG_SQL),
+    (fleet.catalog_violations, fleet_sql.CATALOG_VIOLATIONS_SQL),
+    (registry.align_snapshot_columns, registry_sql.ALIGN_SNAPSHOT_COLUMNS_SQL),
     (registry.flatten_registry, registry_sql.FLATTEN_REGISTRY_SQL),
     (registry.registry_airframe_keys, registry_sql.REGISTRY_AIRFRAME_KEYS_SQL),
     (registry.registry_date_regressions, registry_sql.REGISTRY_DATE_REGRESSIONS_SQL),
