@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from conftest import duckdb_rows, normalise
 
-from aerolake.plans import fleet, fleet_sql, registry, registry_sql, sightings, sightings_sql
+from aerolake.plans import (fleet, fleet_sql, registry, registry_sql, sightings, sightings_sql, submissions,
+                            submissions_sql)
 
 CASES = [
     (sightings.observations_in_range, sightings_sql.OBSERVATIONS_IN_RANGE_SQL),
@@ -36,6 +37,14 @@ CASES = [
     (registry.align_snapshot_columns, registry_sql.ALIGN_SNAPSHOT_COLUMNS_SQL),
     (registry.flatten_registry, registry_sql.FLATTEN_REGISTRY_SQL),
     (registry.registry_airframe_keys, registry_sql.REGISTRY_AIRFRAME_KEYS_SQL),
+    (submissions.submission_records, submissions_sql.SUBMISSION_RECORDS_SQL),
+    (submissions.submission_tags, submissions_sql.SUBMISSION_TAGS_SQL),
+    (submissions.tag_registry, submissions_sql.TAG_REGISTRY_SQL),
+    (submissions.undeclared_tags, submissions_sql.UNDECLARED_TAGS_SQL),
+    (submissions.tag_type_conflicts, submissions_sql.TAG_TYPE_CONFLICTS_SQL),
+    (submissions.grouped_submissions, submissions_sql.GROUPED_SUBMISSIONS_SQL),
+    (submissions.submission_stats, submissions_sql.SUBMISSION_STATS_SQL),
+    (submissions.submission_release_columns, submissions_sql.SUBMISSION_RELEASE_COLUMNS_SQL),
     (registry.registry_date_regressions, registry_sql.REGISTRY_DATE_REGRESSIONS_SQL),
 ]
 
