@@ -298,3 +298,20 @@ CATALOG_VIOLATIONS_SQL = """
     WHERE h.source IS NOT NULL
       AND h.source NOT IN ('flight_api', 'airline_api', 'manual', 'planespotters', 'community')
 """
+
+FLEET_REPORT_SQL = f"""
+  WITH by_type AS ({FLEET_BY_TYPE_SQL}),
+  by_config AS ({FLEET_BY_CONFIG_SQL}),
+  wifi AS ({WIFI_SUMMARY_SQL}),
+  types AS (
+    SELECT airline_code, count(*) AS types, max(CASE WHEN rank = 1 THEN label END) AS top_label
+    FROM by_type GROUP BY airline_code
+    UNION ALL SELECT 'ALL', count(DISTINCT label), NULL FROM by_type),
+  configs AS (
+    SELECT airline_code, count(*) AS configs FROM by_config GROUP BY airline_code
+    UNION ALL SELECT 'ALL', count(*) FROM by_config)
+  SELECT w.airline_code, w.total AS aircraft, coalesce(t.types, 0) AS types, coalesce(c.configs, 0) AS configs,
+         w.wifi_pct, w.high_speed_pct, t.top_label
+  FROM wifi w LEFT JOIN types t ON t.airline_code = w.airline_code
+  LEFT JOIN configs c ON c.airline_code = w.airline_code
+"""

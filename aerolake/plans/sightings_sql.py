@@ -113,3 +113,28 @@ DAILY_AIRFRAMES_THROUGH_DAY_SQL = f"""
     FROM ({_UNDOMINATED}) u) ranked
   WHERE rn = 1 AND export_day <= DATE '2026-03-21'
 """
+
+# Daily sightings joined as of each day to the newest registry row of the same address.
+SIGHTINGS_REGISTRY_FUSION_SQL = f"""
+  WITH daily AS (
+    SELECT icao, export_day AS day, r,
+           CASE WHEN contains(icao, '~') THEN NULL ELSE upper(icao) END AS addr
+    FROM ({_DAILY_WITH_DAY}) d),
+  flat AS (
+    SELECT download_date,
+           CASE WHEN transponder_code_hex IS NULL OR transponder_code_hex = 'None' THEN ''
+                ELSE transponder_code_hex END AS hex,
+           CASE WHEN registration_number = 'None' THEN '' ELSE registration_number END AS reg,
+           regexp_replace(upper(coalesce(aircraft.manufacturer, '')), '[^\\p{{L}}\\p{{Nd}}_-]', '', 'g') || '|'
+           || regexp_replace(upper(coalesce(aircraft.model, '')), '[^\\p{{L}}\\p{{Nd}}_-]', '', 'g') || '|'
+           || regexp_replace(upper(coalesce(serial_number, '')), '[^\\p{{L}}\\p{{Nd}}_-]', '', 'g') AS airframe_id,
+           CASE WHEN registrant.name IS NULL OR registrant.name = 'None' THEN '' ELSE registrant.name END AS name
+    FROM registry_snapshots),
+  per_day AS (
+    SELECT hex, download_date, min({{'reg': reg, 'airframe': airframe_id, 'name': name}}) AS m
+    FROM flat GROUP BY hex, download_date)
+  SELECT d.icao, d.day, d.r, p.m.reg AS registration_number, p.m.airframe AS airframe_id,
+         p.m.name AS registrant_name,
+         CASE WHEN d.r = '' OR p.m.reg IS NULL THEN NULL ELSE d.r = p.m.reg END AS reg_agrees
+  FROM daily d ASOF LEFT JOIN per_day p ON d.addr = p.hex AND d.day >= p.download_date
+"""

@@ -13,6 +13,8 @@ CASES = [
     (sightings.blank_filled_attributes, sightings_sql.BLANK_FILLED_ATTRIBUTES_SQL),
     (sightings.identity_changes, sightings_sql.IDENTITY_CHANGES_SQL),
     (sightings.aircraft_activity, sightings_sql.AIRCRAFT_ACTIVITY_SQL),
+    (registry.sightings_registry_fusion, sightings_sql.SIGHTINGS_REGISTRY_FUSION_SQL),
+    (fleet.fleet_report, fleet_sql.FLEET_REPORT_SQL),
     (sightings.distinct_signatures, sightings_sql.DISTINCT_SIGNATURES_SQL),
     (fleet.type_labels, fleet_sql.TYPE_LABELS_SQL),
     (fleet.fleet_by_type, fleet_sql.FLEET_BY_TYPE_SQL),
