@@ -86,3 +86,59 @@ SUBMISSION_RELEASE_COLUMNS_SQL = f"""
          end_date, start_date, tags_json AS tags, contributor_uuid
   FROM ({SUBMISSION_RECORDS_SQL}) recs
 """
+
+CONTRIBUTOR_NAMES_SQL = """
+  WITH found AS (
+    SELECT batch_id, regexp_matches(body, '(?s)### Contributor Name') AS has_heading,
+           regexp_replace(regexp_extract(body, '(?s)### Contributor Name(.*?)(\\n###|\\z)', 1),
+                          '^\\s+|\\s+$', '', 'g') AS name
+    FROM intake_forms)
+  SELECT batch_id, CASE WHEN NOT has_heading OR name = '' OR name = '_No response_' THEN NULL ELSE name END
+         AS contributor_name
+  FROM found
+"""
+
+_STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+INTAKE_PAYLOADS_SQL = f"""
+  WITH forms AS (
+    SELECT batch_id, body,
+           CASE WHEN regexp_matches(body, '(?s)### Submission JSON[ \\t]*\\r?\\n')
+                THEN regexp_extract(body, '(?s)### Submission JSON[ \\t]*\\r?\\n(.*?)(\\n###|\\z)', 1) END AS section
+    FROM intake_forms),
+  att AS (SELECT url, {_STRIP.format(x='content')} AS text FROM attachments),
+  sec_links AS (
+    SELECT batch_id, l[i + 1] AS url, i AS pos FROM (
+      SELECT batch_id, l, unnest(range(len(l))) AS i FROM (
+        SELECT batch_id, regexp_extract_all(coalesce(section, ''), '\\[[^\\]\\n]*\\]\\((\\S+?\\.json)\\)', 1) AS l
+        FROM forms) a) b),
+  body_links AS (
+    SELECT batch_id, l[i + 1] AS url, i AS pos FROM (
+      SELECT batch_id, l, unnest(range(len(l))) AS i FROM (
+        SELECT batch_id, regexp_extract_all(body, '\\[[^\\]\\n]*\\]\\((\\S+?\\.json)\\)', 1) AS l
+        FROM forms) a) b),
+  spans AS (
+    SELECT batch_id, {_STRIP.format(x='l[i + 1]')} AS text, i AS pos FROM (
+      SELECT batch_id, l, unnest(range(len(l))) AS i FROM (
+        SELECT batch_id, regexp_extract_all(body, '([\\[{{][\\s\\S]*?[\\]}}])', 1) AS l FROM forms) a) b),
+  candidates AS (
+    SELECT s.batch_id, 0 AS rank, s.pos, 'attachment' AS source, a.text FROM sec_links s JOIN att a ON a.url = s.url
+      WHERE json_valid(a.text)
+    UNION ALL
+    SELECT s.batch_id, 1, s.pos, 'link', a.text FROM body_links s JOIN att a ON a.url = s.url WHERE json_valid(a.text)
+    UNION ALL
+    SELECT batch_id, 2, 0, 'fenced',
+           {_STRIP.format(x="regexp_extract(section, '(?s)^\\s*```(?:json)?[ \\t]*\\r?\\n(.*?)\\n\\s*```', 1)")}
+    FROM forms WHERE regexp_matches(section, '(?s)^\\s*```(?:json)?[ \\t]*\\r?\\n(.*?)\\n\\s*```')
+    UNION ALL
+    SELECT batch_id, 3, 0, 'section', text FROM (
+      SELECT batch_id, {_STRIP.format(x="substr(section, least(coalesce(nullif(instr(section, '['), 0), 1000000000), coalesce(nullif(instr(section, '{'), 0), 1000000000)))")} AS text
+      FROM forms WHERE instr(section, '[') > 0 OR instr(section, '{{') > 0) s
+    WHERE json_valid(text)
+    UNION ALL
+    SELECT batch_id, 4, pos, 'anywhere', text FROM spans WHERE json_valid(text)),
+  best AS (SELECT batch_id, min({{'rank': rank, 'pos': pos, 'source': source, 'text': text}}) AS b
+           FROM candidates GROUP BY batch_id)
+  SELECT f.batch_id, b.b.source AS source, b.b.text AS payload
+  FROM intake_forms f LEFT JOIN best b ON b.batch_id = f.batch_id
+"""

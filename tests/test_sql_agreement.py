@@ -40,6 +40,8 @@ CASES = [
     (registry.flatten_registry, registry_sql.FLATTEN_REGISTRY_SQL),
     (registry.registry_airframe_keys, registry_sql.REGISTRY_AIRFRAME_KEYS_SQL),
     (submissions.submission_records, submissions_sql.SUBMISSION_RECORDS_SQL),
+    (submissions.contributor_names, submissions_sql.CONTRIBUTOR_NAMES_SQL),
+    (submissions.intake_payloads, submissions_sql.INTAKE_PAYLOADS_SQL),
     (submissions.submission_tags, submissions_sql.SUBMISSION_TAGS_SQL),
     (submissions.tag_registry, submissions_sql.TAG_REGISTRY_SQL),
     (submissions.undeclared_tags, submissions_sql.UNDECLARED_TAGS_SQL),
