@@ -142,3 +142,77 @@ INTAKE_PAYLOADS_SQL = f"""
   SELECT f.batch_id, b.b.source AS source, b.b.text AS payload
   FROM intake_forms f LEFT JOIN best b ON b.batch_id = f.batch_id
 """
+
+_ALLOWED = ", ".join(f"'{k}'" for k in _FIELDS + ["tags"])
+
+_ELEMENTS_ALL = """
+  WITH files AS (SELECT path, content, json_valid(content) AS ok FROM submission_files),
+  docs AS (
+    SELECT path, json_type(content) = 'ARRAY' AS is_array,
+           CASE WHEN json_type(content) = 'ARRAY' THEN CAST(content AS JSON)::JSON[]
+                ELSE [CAST(content AS JSON)] END AS elems
+    FROM files WHERE ok AND json_type(content) IN ('ARRAY', 'OBJECT'))
+  SELECT path, CASE WHEN is_array THEN CAST(i AS INTEGER) END AS idx, elems[i + 1] AS e
+  FROM (SELECT *, unnest(range(len(elems))) AS i FROM docs) d
+"""
+
+_TYPE_RULES = "\n    UNION ALL ".join(
+    f"SELECT path, idx, '{f}', 'type' FROM el WHERE json_extract(e, '$.{f}') IS NOT NULL "
+    f"AND json_type(json_extract(e, '$.{f}')) <> 'VARCHAR'" for f in _FIELDS)
+
+
+def _str(f: str) -> str:
+    return f"(json_type(json_extract(e, '$.{f}')) = 'VARCHAR')"
+
+
+SUBMISSION_VIOLATIONS_SQL = f"""
+  WITH el AS ({_ELEMENTS_ALL}),
+  obj AS (SELECT * FROM el WHERE json_type(e) = 'OBJECT'),
+  tag_rows AS (
+    SELECT obj.path, obj.idx, j.key AS tag, j.type AS jtype, j.value AS v
+    FROM obj, json_each(json_extract(obj.e, '$.tags')) AS j
+    WHERE json_type(json_extract(obj.e, '$.tags')) = 'OBJECT'),
+  typed AS (
+    SELECT t.*, d.type AS declared,
+           CASE t.jtype WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'number'
+                        WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                        WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' END AS type,
+           CASE WHEN t.jtype = 'ARRAY' THEN json_array_length(t.v)
+                WHEN t.jtype = 'OBJECT' THEN len(json_keys(t.v)) END AS size,
+           CASE WHEN t.jtype IN ('ARRAY', 'OBJECT')
+                THEN EXISTS (SELECT 1 FROM json_each(t.v) x WHERE x.type IN ('ARRAY', 'OBJECT')) ELSE false END
+             AS nested
+    FROM tag_rows t LEFT JOIN declared_tags d ON d.tag = t.tag)
+  SELECT path, NULL::INTEGER AS idx, '' AS field, 'parse' AS rule FROM submission_files WHERE NOT json_valid(content)
+  UNION ALL SELECT path, NULL, '', 'not_object' FROM submission_files
+    WHERE json_valid(content) AND json_type(content) NOT IN ('ARRAY', 'OBJECT')
+  UNION ALL SELECT path, idx, '', 'not_object' FROM el WHERE json_type(e) <> 'OBJECT'
+  UNION ALL SELECT obj.path, obj.idx, k, 'unknown_key' FROM obj, unnest(json_keys(obj.e)) AS u(k)
+    WHERE k NOT IN ({_ALLOWED})
+  UNION ALL SELECT path, idx, '', 'no_identifier' FROM obj
+    WHERE json_extract(e, '$.registration_number') IS NULL AND json_extract(e, '$.transponder_code_hex') IS NULL
+      AND json_extract(e, '$.airframe_id') IS NULL
+  UNION ALL {_TYPE_RULES.replace('FROM el', 'FROM obj')}
+  UNION ALL SELECT path, idx, 'registration_number', 'empty' FROM obj
+    WHERE {_str('registration_number')} AND json_extract_string(e, '$.registration_number') = ''
+  UNION ALL SELECT path, idx, 'airframe_id', 'empty' FROM obj
+    WHERE {_str('airframe_id')} AND json_extract_string(e, '$.airframe_id') = ''
+  UNION ALL SELECT path, idx, 'transponder_code_hex', 'hex' FROM obj
+    WHERE {_str('transponder_code_hex')}
+      AND NOT regexp_full_match(json_extract_string(e, '$.transponder_code_hex'), '[0-9A-F]{{6}}')
+  UNION ALL SELECT path, idx, 'contributor_name', 'name_length' FROM obj
+    WHERE {_str('contributor_name')} AND length(json_extract_string(e, '$.contributor_name')) > 150
+  UNION ALL SELECT path, idx, 'start_date', 'date_pattern' FROM obj
+    WHERE {_str('start_date')} AND NOT regexp_full_match(json_extract_string(e, '$.start_date'), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+  UNION ALL SELECT path, idx, 'end_date', 'date_pattern' FROM obj
+    WHERE {_str('end_date')} AND NOT regexp_full_match(json_extract_string(e, '$.end_date'), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+  UNION ALL SELECT path, idx, 'tags', 'tags_type' FROM obj
+    WHERE json_extract(e, '$.tags') IS NOT NULL AND json_type(json_extract(e, '$.tags')) <> 'OBJECT'
+  UNION ALL SELECT path, idx, 'tags.' || tag, 'tag_name' FROM typed
+    WHERE NOT regexp_full_match(tag, '[a-z][a-z0-9_]{{0,63}}')
+  UNION ALL SELECT path, idx, 'tags.' || tag, 'declared_type' FROM typed
+    WHERE declared IS NOT NULL AND NOT (type = declared OR (declared = 'number' AND type = 'integer'))
+  UNION ALL SELECT path, idx, 'tags.' || tag, 'tag_value' FROM typed
+    WHERE declared IS NULL AND NOT (type IN ('string', 'number', 'integer', 'boolean', 'null')
+                                    OR (type IN ('array', 'object') AND size <= 50 AND NOT nested))
+"""
