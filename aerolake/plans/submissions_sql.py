@@ -216,3 +216,31 @@ SUBMISSION_VIOLATIONS_SQL = f"""
     WHERE declared IS NULL AND NOT (type IN ('string', 'number', 'integer', 'boolean', 'null')
                                     OR (type IN ('array', 'object') AND size <= 50 AND NOT nested))
 """
+
+
+def _over_payloads(sql: str) -> str:
+    """The same statement over the intake payloads instead of the contributed files."""
+    return sql.replace("submission_files", "payload_docs")
+
+
+BATCH_ROUTING_SQL = f"""
+  WITH payloads AS ({INTAKE_PAYLOADS_SQL}),
+  payload_docs AS (SELECT CAST(batch_id AS VARCHAR) AS path, payload AS content FROM payloads
+                   WHERE payload IS NOT NULL),
+  invalid AS (SELECT path, count(*) AS n FROM ({_over_payloads(SUBMISSION_VIOLATIONS_SQL)}) v GROUP BY path),
+  registered AS (
+    SELECT tag, type FROM declared_tags
+    UNION ALL SELECT tag, type FROM ({TAG_REGISTRY_SQL}) r WHERE tag NOT IN (SELECT tag FROM declared_tags)),
+  conflicts AS (
+    SELECT t.path, count(*) AS n FROM ({_over_payloads(_TAG_ROWS)}) t JOIN registered g ON g.tag = t.tag
+    WHERE t.type <> g.type GROUP BY t.path)
+  SELECT p.batch_id,
+         CASE WHEN p.payload IS NULL OR i.n > 0 OR c.n > 0 THEN 'rejected' ELSE 'accepted' END AS status,
+         CASE WHEN p.payload IS NULL THEN 'no_payload' WHEN i.n > 0 THEN 'invalid' WHEN c.n > 0 THEN 'tag_type' END
+           AS reason,
+         CAST(CASE WHEN p.payload IS NULL THEN 1 WHEN i.n > 0 THEN i.n WHEN c.n > 0 THEN c.n ELSE 0 END AS INTEGER)
+           AS errors
+  FROM payloads p
+  LEFT JOIN invalid i ON i.path = CAST(p.batch_id AS VARCHAR)
+  LEFT JOIN conflicts c ON c.path = CAST(p.batch_id AS VARCHAR)
+"""

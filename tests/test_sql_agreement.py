@@ -43,6 +43,7 @@ CASES = [
     (submissions.contributor_names, submissions_sql.CONTRIBUTOR_NAMES_SQL),
     (submissions.intake_payloads, submissions_sql.INTAKE_PAYLOADS_SQL),
     (submissions.submission_violations, submissions_sql.SUBMISSION_VIOLATIONS_SQL),
+    (submissions.batch_routing, submissions_sql.BATCH_ROUTING_SQL),
     (submissions.submission_tags, submissions_sql.SUBMISSION_TAGS_SQL),
     (submissions.tag_registry, submissions_sql.TAG_REGISTRY_SQL),
     (submissions.undeclared_tags, submissions_sql.UNDECLARED_TAGS_SQL),
