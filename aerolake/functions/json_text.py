@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolake.sources.tables import spread_rows
+
 # Top-level fields of a submission, in release order of the text fields.
 SUBMISSION_FIELDS = ["registration_number", "transponder_code_hex", "airframe_id", "contributor_uuid",
                      "contributor_name", "creation_timestamp", "start_date", "end_date"]
@@ -153,7 +155,7 @@ def explode_documents(df, key_cols: list[str], text_col: str):
                     rows.append({**keys, **r})
             yield pa.RecordBatch.from_pylist([{n: r.get(n) for n in names} for r in rows], schema=arrow_schema)
 
-    return df.select(*key_cols, text_col).mapInArrow(run, out_schema)
+    return spread_rows(df.select(*key_cols, text_col), key_cols[0]).mapInArrow(run, out_schema)
 
 
 @F.pandas_udf(T.BooleanType())
