@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.common import col_of
+from aerolake.sources.tables import spread_rows
 
 # Characters kept in an entity key part: Unicode letters, decimal digits, '_' and '-'.
 KEY_DROP = r"[^\p{L}\p{Nd}_-]"
@@ -92,7 +93,7 @@ def canonical_cells(cols: list[str]) -> Column:
 
 def with_canonical(df: DataFrame, cols: list[str], prefix: str = "_canon_") -> DataFrame:
     """Add ``{prefix}{c}`` canonical text columns for the given cells."""
-    staged = df.withColumn(f"{prefix}all", canonical_cells(cols))
+    staged = spread_rows(df, cols[0]).withColumn(f"{prefix}all", canonical_cells(cols))
     return staged.withColumns({f"{prefix}{c}": F.col(f"{prefix}all")[i] for i, c in enumerate(cols)}) \
         .drop(f"{prefix}all")
 
@@ -103,5 +104,9 @@ def fingerprint(cols: list[str]) -> Column:
 
 
 def with_fingerprint(df: DataFrame, cols: list[str], name: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of the given cells' canonical content."""
-    return df.withColumn(name, fingerprint(cols))
+    """Add the fingerprint of the given cells' canonical content.
+
+    Canonical text is CPU work per cell, so short inputs are first spread
+    over the cluster's cores.
+    """
+    return spread_rows(df, cols[0]).withColumn(name, fingerprint(cols))
