@@ -244,3 +244,16 @@ BATCH_ROUTING_SQL = f"""
   LEFT JOIN invalid i ON i.path = CAST(p.batch_id AS VARCHAR)
   LEFT JOIN conflicts c ON c.path = CAST(p.batch_id AS VARCHAR)
 """
+
+CONTRIBUTOR_UUIDS_SQL = """
+  WITH h AS (
+    SELECT DISTINCT author_id,
+           sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode('github:' || CAST(author_id AS VARCHAR))) AS d
+    FROM intake_forms),
+  v AS (SELECT author_id, d, ((instr('0123456789abcdef', substr(d, 17, 1)) - 1) & 3) | 8 AS variant FROM h)
+  SELECT author_id,
+         substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-5' || substr(d, 14, 3) || '-'
+         || substr('0123456789abcdef', variant + 1, 1) || substr(d, 18, 3) || '-' || substr(d, 21, 12)
+           AS contributor_uuid
+  FROM v
+"""

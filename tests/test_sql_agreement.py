@@ -41,6 +41,7 @@ CASES = [
     (registry.registry_airframe_keys, registry_sql.REGISTRY_AIRFRAME_KEYS_SQL),
     (submissions.submission_records, submissions_sql.SUBMISSION_RECORDS_SQL),
     (submissions.contributor_names, submissions_sql.CONTRIBUTOR_NAMES_SQL),
+    (submissions.contributor_uuids, submissions_sql.CONTRIBUTOR_UUIDS_SQL),
     (submissions.intake_payloads, submissions_sql.INTAKE_PAYLOADS_SQL),
     (submissions.submission_violations, submissions_sql.SUBMISSION_VIOLATIONS_SQL),
     (submissions.batch_routing, submissions_sql.BATCH_ROUTING_SQL),
