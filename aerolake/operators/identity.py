@@ -1,11 +1,11 @@
 """Identity clusters: transponder addresses and registrations linked wherever they co-occur.
 
-Connected components by min-label propagation: every node starts with its
-own label and repeatedly takes the least label among itself and its
-neighbours, until no label changes. Each round is one join and one
-aggregate over the edge list; lineage is cut with ``checkpoint()`` every
-round so long chains do not grow the plan. The number of rounds is the
-graph's diameter, and Spark's driver only reads one count per round.
+Connected components by alternating stars: each node's larger neighbours are
+linked to the least node around it, then its smaller ones are. Every
+component shrinks to a star around its least node in about log(n) rounds,
+however long its chains are. Each round is two joins and two aggregates
+over the links, and ends in ``checkpoint()``. Rounds go on until the links
+no longer change, so a result is always complete.
 """
 
 from __future__ import annotations
@@ -32,21 +32,33 @@ def edges_from(df: DataFrame, icao: Column, reg: Column) -> DataFrame:
             .filter(F.col("a").isNotNull() & F.col("b").isNotNull()))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(node, cluster) where cluster is the least node label of the node's component."""
-    pairs = edges.select("a", "b").distinct()
-    undirected = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = undirected.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = (undirected.join(labels.withColumnRenamed("node", "a"), "a")
-                  .select(F.col("b").alias("node"), "label"))
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).count())
-        labels = updated
-        if changed == 0:
+def _fingerprint(pairs: DataFrame) -> tuple:
+    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, cluster) where cluster is the least node of the node's component.
+
+    ``edges`` has the columns a and b of one type; nulls and loops are ignored.
+    """
+    pairs = (edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    seen = _fingerprint(pairs)
+    while True:
+        both_ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both_ways.groupBy("a").agg(F.min("b").alias("_b")).select("a", F.least("a", "_b").alias("_least"))
+        large = (both_ways.filter("b > a").join(least, "a")
+                 .select(F.col("b").alias("a"), F.col("_least").alias("b")).distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("_least"))
+        small = (large.join(least, "a").filter("b != _least")
+                 .select(F.col("b").alias("a"), F.col("_least").alias("b")))
+        pairs = small.unionByName(least.withColumnRenamed("_least", "b")).distinct().checkpoint()
+        now = _fingerprint(pairs)
+        if now == seen:
             break
-    return labels.withColumnRenamed("label", "cluster")
+        seen = now
+    centres = pairs.select(F.col("b").alias("node")).distinct().withColumn("cluster", F.col("node"))
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("cluster")).unionByName(centres)
 
 
 def clusters_with_size(components: DataFrame) -> DataFrame:
