@@ -81,12 +81,18 @@ def _cut(is_space: np.ndarray, begin: int) -> int:
     return len(is_space)
 
 
-def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all words in order, and for each text the index of its first word (one more at the end)."""
+def word_fingerprints(texts: pa.Array, breaks: np.ndarray = _IS_SPACE,
+                      prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all words in order, and for each text the index of its first word (one more at the end).
+
+    ``breaks`` says for each byte value whether it separates words; white
+    space does by default. With ``prefix`` only that many first bytes of a
+    word count.
+    """
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    is_space = _IS_SPACE[data]
+    is_space = breaks[data]
     begins = ~is_space
     begins[1:] &= is_space[:-1]
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -99,7 +105,13 @@ def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(own):
             _ensure_powers(end - begin)
             terms = _BYTE_VALUES[data[begin:end]] * _powers[:end - begin]
-            found.append(mix(np.add.reduceat(terms, own) * _inverse_powers[own]))
+            terms[is_space[begin:end]] = 0
+            if prefix is None:
+                sums = np.add.reduceat(terms, own)
+            else:
+                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+                sums = total[np.minimum(own + prefix, np.append(own[1:], end - begin))] - total[own]
+            found.append(mix(sums * _inverse_powers[own]))
         begin = end
     words = np.concatenate(found) if found else np.empty(0, np.uint64)
     return words, np.searchsorted(starts, offsets)

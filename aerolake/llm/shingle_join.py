@@ -27,12 +27,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.arrow_words import mix, slices, word_fingerprints
+from aerolake.llm.staging import staged
 from aerolake.operators.identity import connected_components
-from aerolake.session import scratch_path
+from aerolake.sources.tables import read_table
 
 FINGERPRINT_BYTES = 5     # of a shingle within a stored set
 SMALL_DIFFERENCE = 40     # up to this k, parts are cut into subsets and empty parts are cut anew
@@ -249,33 +250,26 @@ def _centre_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found, centres.select("signature", F.col("centre.shingle_class").alias("shingle_class"))
 
 
-def _stage(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, so later steps don't compute it again."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def class_clusters(docs: DataFrame, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """(shingle_class, cluster) of the classes that link to another one."""
-    members = _stage(shared_signatures(docs, text, width, percent), "signatures")
+    members = staged(shared_signatures(docs, text, width, percent), "signatures")
     wanted = members.select("shingle_class").distinct()
-    sets = _stage(_stored_sets(docs, text, width).join(wanted, "shingle_class", "left_semi")
+    sets = staged(_stored_sets(docs, text, width).join(wanted, "shingle_class", "left_semi")
                   .dropDuplicates(["shingle_class"]), "shingle-sets")
     open_members = members.withColumn("cluster", F.col("shingle_class"))
     clusters, links = None, None
     while True:
         pairs, centres = _centre_pairs(open_members)
-        found = _stage(linked_pairs(pairs, sets, percent), "links")
+        found = staged(linked_pairs(pairs, sets, percent), "links")
         links = found if links is None else links.unionByName(found)
         clusters = connected_components(links).select(F.col("node").alias("shingle_class"), "cluster")
         rest = (open_members.drop("cluster").join(centres, ["signature", "shingle_class"], "left_anti")
                 .join(clusters, "shingle_class", "left")
                 .withColumn("cluster", F.coalesce("cluster", "shingle_class")))
-        rest = _stage(rest, "open-signatures")
+        rest = staged(rest, "open-signatures")
         mixed = (rest.groupBy("signature").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
                  .filter("low < high").select("signature"))
-        open_members = _stage(rest.join(mixed, "signature", "left_semi"), "open-signatures")
+        open_members = staged(rest.join(mixed, "signature", "left_semi"), "open-signatures")
         if open_members.isEmpty():
             return clusters
 
@@ -289,7 +283,7 @@ def with_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     classes, and its own key as ``group_id``. Repeated rows are equal sets;
     a group whose keys are all null has a null ``group_id``.
     """
-    rows = _stage(shingle_classes(docs, text, width, list(dict.fromkeys([key, *extra]))), "shingle-classes")
+    rows = staged(shingle_classes(docs, text, width, list(dict.fromkeys([key, *extra]))), "shingle-classes")
     clusters = class_clusters(docs, text, width, percent)
     classes = (rows.filter("shingle_class is not null").groupBy("shingle_class").agg(F.min(key).alias("_first"))
                .join(clusters, "shingle_class", "left")
@@ -298,3 +292,31 @@ def with_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     known = classes.select("shingle_class", "group_class").join(groups, "group_class")
     return (rows.join(known, "shingle_class", "left")
             .withColumn("group_id", F.when(F.col("shingle_class").isNull(), F.col(key)).otherwise(F.col("group_id"))))
+
+
+def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
+                        percent: int = 80) -> DataFrame:
+    """One row of each group of near copies, with all its columns: the one with the smallest key.
+
+    Rows without words are nobody's copies, and all stay.
+    """
+    marked = docs.withColumn("_text", F.xxhash64(text))
+    rows = (with_groups(marked, key, text, width, percent, extra=("_text",)).filter("group_class is not null")
+            .select("group_class", F.struct(key, "_text").alias("_row")))
+    first = rows.groupBy("group_class").agg(F.min("_row").alias("_row"))
+    chosen = staged(rows.join(first, ["group_class", "_row"]).groupBy("group_class", "_row")
+                    .agg(F.count(F.lit(1)).alias("_rows")).select(F.col(f"_row.{key}").alias("_key"),
+                                                                  F.col("_row._text").alias("_text"), "_rows"), "first-copies")
+    has_words = F.rlike(text, F.lit(r"[^\x20\x09-\x0D]"))
+    kept = marked.filter(has_words).join(chosen, marked[key].eqNullSafe(chosen["_key"])
+                                         & (marked["_text"] == chosen["_text"]))
+    own = [marked[c] for c in docs.columns]
+    single = kept.filter("_rows = 1").select(*own)
+    repeated = kept.filter("_rows > 1").select(*own).dropDuplicates([key, text])
+    return single.unionByName(repeated).unionByName(docs.filter(~F.coalesce(has_words, F.lit(False))))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its number of three-word shingles, and the smallest id among those linked to it at 90 %."""
+    return (with_groups(read_table(spark, folder, "documents", ["doc_id", "text"]), width=3, percent=90)
+            .select("doc_id", "n_shingles", F.col("group_id").alias("component_id")))
