@@ -80,11 +80,18 @@ def notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
     def compared(part: Column) -> Column:
         return F.struct(F.transform(F.array(word_pairs(part)), best)[0].alias("best"), part.alias("notice"))
 
-    lines = F.split(F.col(text), "\n")
-    paragraphs = F.filter(F.split(F.col(text), r"\n\s*\n"), lambda part: F.contains(part, F.lit("\n")))
-    units = F.filter(F.concat(lines, paragraphs), lambda part: F.regexp_count(part, F.lit(r"[\p{L}\p{N}]+")).between(
-        min(sizes) * reach + 1, max(sizes) / reach + 1))
-    found = F.filter(F.transform(units, compared), lambda unit: unit["best"]["dice"] >= least_dice)
+    def notices_among(parts: Column) -> Column:
+        possible = F.filter(parts, lambda part: F.regexp_count(part, F.lit(r"[\p{L}\p{N}]+")).between(
+            min(sizes) * reach + 1, max(sizes) / reach + 1))
+        return F.filter(F.transform(possible, compared), lambda unit: unit["best"]["dice"] >= least_dice)
+
+    def with_paragraphs(in_lines: Column) -> Column:
+        paragraphs = F.filter(F.split(F.col(text), r"\n\s*\n"), lambda part: F.contains(part, F.lit("\n")))
+        return F.concat(in_lines, F.filter(notices_among(paragraphs), lambda unit: ~F.exists(
+            in_lines, lambda line: line["best"]["license"] == unit["best"]["license"])))
+
+    # A notice may fill a line, or run over the lines of a paragraph.
+    found = F.transform(F.array(notices_among(F.split(F.col(text), "\n"))), with_paragraphs)[0]
     return (docs.select(*dict.fromkeys([*wanted, text])).select(*wanted, F.explode(found).alias("_found"))
             .select(*wanted, F.col("_found.best.license").alias("license"), F.col("_found.best.dice").alias("dice"),
                     F.col("_found.notice").alias("notice")))

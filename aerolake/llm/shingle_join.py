@@ -14,9 +14,10 @@ empty part says nothing; its documents are cut anew with another seed.
 
 Equal sets are one class from the start. Signatures repeated within a task
 are noted there and sent on once, so a large group of copies doesn't meet in
-one task. Members of a shared signature are compared with a few centres, not
-with each other. What links they leave open is settled in further rounds,
-until each shared signature holds a single group or no unmatched pair.
+one task. Members of a shared signature are first compared with a few
+centres, which joins large groups of near copies at little cost. Only where
+a signature still holds several groups are its members compared with each
+other, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ from aerolake.sources.tables import read_table
 
 FINGERPRINT_BYTES = 5     # of a shingle within a stored set
 SMALL_DIFFERENCE = 40     # up to this k, parts are cut into subsets and empty parts are cut anew
-CENTRES = 4               # spread of a signature's members over centres, per round
+CENTRES = (1, 4)          # members of a signature that all others are compared with, by round
+BLOCK = 500               # members of a signature that are compared with each other at a time
 
 _SPREAD = np.uint64(0x632BE59BD9B4E019)
 
@@ -237,17 +239,71 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "one", "other").mapInArrow(keep, "a long, b long"))
 
 
-def _centre_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of members with their signature's centres, and the centres themselves."""
+def _centre_pairs(members: DataFrame, centres: int) -> DataFrame:
+    """Pairs of members with the centres of their signature, unless they are in one cluster already."""
     own = F.struct("cluster", "shingle_class")
-    centres = (members.groupBy("signature", F.pmod(F.hash("shingle_class"), F.lit(CENTRES)).alias("spread"))
-               .agg(F.array(F.min(own), F.max(own)).alias("ends"))
-               .select("signature", F.explode(F.array_distinct("ends")).alias("centre")))
-    found = (members.join(centres, "signature")
+    centres = (members.groupBy("signature", F.pmod(F.hash("shingle_class"), F.lit(centres)).alias("spread"))
+               .agg(F.min(own).alias("centre")).drop("spread"))
+    return (members.join(centres, "signature")
              .filter(F.col("centre.cluster") != F.col("cluster"))
              .select(F.least("shingle_class", "centre.shingle_class").alias("a"),
                      F.greatest("shingle_class", "centre.shingle_class").alias("b")).distinct())
-    return found, centres.select("signature", F.col("centre.shingle_class").alias("shingle_class"))
+
+
+def _mixed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members with their present cluster, of the signatures that hold more than one cluster."""
+    clusters = connected_components(links).withColumnRenamed("node", "shingle_class")
+    now = staged(members.select("signature", "shingle_class").join(clusters, "shingle_class", "left")
+                 .withColumn("cluster", F.coalesce("cluster", "shingle_class")), "clustered-signatures")
+    groups = now.groupBy("signature").agg(
+        F.min("cluster").alias("low"), F.max("cluster").alias("high"), F.count(F.lit(1)).alias("members"),
+        F.sum(F.xxhash64("shingle_class").cast("decimal(38,0)")).alias("who")).filter("low < high")
+    # Signatures with the same members ask the same question.
+    asked = groups.groupBy("who", "members").agg(F.min("signature").alias("signature")).drop("who")
+    return now.join(asked, "signature")
+
+
+def _links_within(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A link from each set to the first one of its connected group, where that is another."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[shingle] > 1
+    column = np.cumsum(times > 1) - 1
+    holds = np.zeros((len(sets), int((times > 1).sum())), np.float32)
+    holds[owner[shared], column[shingle[shared]]] = 1
+    common = holds @ holds.T
+    sizes = np.array([len(s) for s in sets], np.float32)
+    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        fresh = np.where(linked, first[None, :], len(sets)).min(axis=1)
+        if (fresh == first).all():
+            break
+        first = fresh
+    others = np.flatnonzero(first != np.arange(len(sets)))
+    return first[others], others
+
+
+def _links_of_mixed(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links among the members of each signature, as a few that connect the same sets.
+
+    Members meet in blocks of bounded size: a signature with more of them is
+    cut into blocks, and each pair of blocks is compared on its own.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    mine = F.pmod(F.xxhash64(F.lit("block"), "shingle_class"), F.col("blocks")).cast("int")
+    spread = (members.withColumn("blocks", blocks).withColumn("mine", mine)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("shingle_class", F.struct("signature", F.least("mine", "other").alias("low"),
+                                                F.greatest("mine", "other").alias("high")).alias("meeting")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        names = table.column("shingle_class").to_numpy()
+        one, other = _links_within([_read_set(stored.as_py()) for stored in table.column("shingles")], percent)
+        return pa.table({"a": names[one], "b": names[other]})
+
+    return (spread.join(sets, "shingle_class").groupBy("meeting").applyInArrow(compare, "a long, b long").distinct())
 
 
 def class_clusters(docs: DataFrame, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -256,22 +312,13 @@ def class_clusters(docs: DataFrame, text: str = "text", width: int = 5, percent:
     wanted = members.select("shingle_class").distinct()
     sets = staged(_stored_sets(docs, text, width).join(wanted, "shingle_class", "left_semi")
                   .dropDuplicates(["shingle_class"]), "shingle-sets")
-    open_members = members.withColumn("cluster", F.col("shingle_class"))
-    clusters, links = None, None
-    while True:
-        pairs, centres = _centre_pairs(open_members)
-        found = staged(linked_pairs(pairs, sets, percent), "links")
+    open_members, links = members.withColumn("cluster", F.col("shingle_class")), None
+    for centres in CENTRES:
+        found = staged(linked_pairs(_centre_pairs(open_members, centres), sets, percent), "links")
         links = found if links is None else links.unionByName(found)
-        clusters = connected_components(links).select(F.col("node").alias("shingle_class"), "cluster")
-        rest = (open_members.drop("cluster").join(centres, ["signature", "shingle_class"], "left_anti")
-                .join(clusters, "shingle_class", "left")
-                .withColumn("cluster", F.coalesce("cluster", "shingle_class")))
-        rest = staged(rest, "open-signatures")
-        mixed = (rest.groupBy("signature").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
-                 .filter("low < high").select("signature"))
-        open_members = staged(rest.join(mixed, "signature", "left_semi"), "open-signatures")
-        if open_members.isEmpty():
-            return clusters
+        open_members = staged(_mixed(members, links), "open-signatures")
+    links = links.unionByName(staged(_links_of_mixed(open_members, sets, percent), "links"))
+    return connected_components(links).select(F.col("node").alias("shingle_class"), "cluster")
 
 
 def with_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
