@@ -79,14 +79,9 @@ def manufacturer_of(type_name: str | Column) -> Column:
 
 
 def model_of(type_name: str | Column) -> Column:
-    """'A' plus three digits, or a plain three-digit run, whichever comes first."""
+    """The first 'A' with three digits anywhere in the name, else its first three digits in a row."""
     name = col_of(type_name)
-    pattern = r"A(\d{3})|(\d{3})"
-    a_digits = F.regexp_extract(name, pattern, 1)
-    plain = F.regexp_extract(name, pattern, 2)
-    return (F.when(a_digits != "", F.concat(F.lit("A"), a_digits))
-            .when(plain != "", plain)
-            .otherwise(F.lit(None).cast("string")))
+    return F.coalesce(F.regexp_substr(name, F.lit("A[0-9]{3}")), F.regexp_substr(name, F.lit("[0-9]{3}")))
 
 
 def variant_of(type_name: str | Column) -> Column:

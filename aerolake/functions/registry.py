@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.common import col_of
-from aerolake.sources.tables import spread_rows
 
 # Characters kept in an entity key part: Unicode letters, decimal digits, '_' and '-'.
 KEY_DROP = r"[^\p{L}\p{Nd}_-]"
 # A finite decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# Groups: sign, whole digits, fraction after them, fraction alone, exponent.
+DECIMAL_TEXT = r"^([+-]?)(?:([0-9]+)(?:\.([0-9]*))?|\.([0-9]+))(?:[eE]([+-]?[0-9]+))?$"
+# An element of a list text: quoted text, or anything bare up to the next comma.
+LIST_ELEMENT = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|[^\s'"\[\],][^'"\[\],]*+"""
+LIST_TEXT = rf"^\[\s*+(?:(?:{LIST_ELEMENT})\s*+(?:,\s*+|(?=\])))*+\]$"
 # Cell texts that mean "missing" after trimming.
 BLANK_TOKENS = ["", "nan", "None"]
 
@@ -30,70 +33,64 @@ def strip_text(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def canonical_cell(c: str | Column) -> Column:
-    """Canonical text of one registry cell, as a single expression.
+def _parse_list(t: Column) -> Column:
+    """Elements of a list text such as ['b', None], or null where the text isn't one list and nothing else.
 
-    Prefer :func:`with_canonical` on wide tables: it evaluates the shared
-    parts of this rule once per cell instead of once per use.
+    A bare None reads as 'None', and text within quotes stays as it is.
     """
-    c = col_of(c)
-    t = strip_text(c)
-    return _canonical_from_parts(c, t, _parse_list(t), t.try_cast("decimal(38,18)"), t.try_cast("double"))
+    elements = F.transform(F.regexp_extract_all(t, F.lit(LIST_ELEMENT), F.lit(0)), lambda element: F.when(
+        F.rlike(element, F.lit("""^['"]""")), F.substr(element, F.lit(2), F.length(element) - 2)).otherwise(F.trim(element)))
+    return F.when(F.rlike(t, F.lit(LIST_TEXT)), elements)
 
 
-def _parse_list(t: Column) -> Column:
-    """List text such as ['b', None] parsed to strings; a bare None element reads as 'None'."""
-    quoted = F.regexp_replace(t, r"([\[,]\s{0,16})None(?=\s*[,\]])", '$1"None"')
-    return F.from_json(quoted, "array<string>")
-
-
-def _canonical_from_parts(raw: Column, t: Column, as_list: Column, exact: Column, approx: Column) -> Column:
-    """First rule that applies: list or list text -> sorted elements joined by '|';
-    blank, 'nan', 'None' or null -> ''; finite decimal -> integer text if whole,
-    else shortest decimal text; otherwise the trimmed text."""
-    list_text = F.array_join(F.array_sort(as_list), "|", "None")
-    is_list = t.startswith("[") & t.endswith("]") & as_list.isNotNull()
-    exact_text = F.when(exact == F.floor(exact), exact.cast("decimal(38,0)").cast("string")).otherwise(
+def _number_text(t: Column) -> Column:
+    """One text per numeric value, however it is written and however long it is.
+
+    Numbers of moderate size read as usual. Others are written as their
+    digits without outer zeros, 'E', and the power of ten of the last digit.
+    """
+    def part(group: int) -> Column:
+        return F.regexp_extract(t, DECIMAL_TEXT, group)
+
+    fraction = F.coalesce(F.nullif(part(3), F.lit("")), part(4))
+    digits = F.ltrim(F.concat(part(2), fraction), F.lit("0"))
+    short = F.rtrim(digits, F.lit("0"))
+    power = (F.coalesce(F.nullif(part(5), F.lit("")), F.lit("0")).try_cast("decimal(38,0)")
+             - F.length(fraction) + F.length(digits) - F.length(short))
+    exact = t.try_cast("decimal(38,18)")
+    usual = F.when(exact == F.floor(exact), exact.cast("decimal(38,0)").cast("string")).otherwise(
         F.regexp_replace(exact.cast("string"), r"0+$", ""))
-    finite = approx.isNotNull() & ~F.isnan(approx) & (F.abs(approx) != F.lit(float("inf")))
-    number = F.when(exact.isNotNull(), exact_text).when(finite, approx.cast("string"))
-    return (F.when(raw.isNull(), F.lit(""))
-            .when(is_list, list_text)
-            .when(t.isin(BLANK_TOKENS), F.lit(""))
-            .when(t.rlike(DECIMAL_TEXT) & number.isNotNull(), number)
+    sign = F.when(part(1) == "-", F.lit("-")).otherwise(F.lit(""))
+    return (F.when(short == "", F.lit("0"))
+            .when((power >= -18) & (F.length(short) + power <= 20), usual)
+            .otherwise(F.concat(sign, short, F.lit("E"), power.cast("string"))))
+
+
+def _canonical(p: Column) -> Column:
+    """First rule that applies: list text -> sorted elements joined by '|'; blank, 'nan', 'None'
+    or null -> ''; decimal number -> its one text, unless no double is that large, as with codes
+    such as 10E500; otherwise the trimmed text."""
+    raw, t = p["raw"], p["t"]
+    elements = F.when(t.startswith("["), _parse_list(t))
+    return (F.when(raw.isNull() | t.isin(BLANK_TOKENS), F.lit(""))
+            .when(elements.isNotNull(), F.array_join(F.array_sort(elements), "|"))
+            .when(t.rlike(DECIMAL_TEXT) & (F.abs(t.try_cast("double")) < float("inf")), F.coalesce(_number_text(t), t))
             .otherwise(t))
 
 
-def _cell_parts(x: Column) -> Column:
-    """Per cell, once: raw text, trimmed text, and the list / number parses when its shape allows."""
-    t = strip_text(x)
-    return F.struct(x.alias("raw"), t.alias("t"))
-
-
-def _parsed_parts(p: Column) -> Column:
-    t = p["t"]
-    return F.struct(p["raw"].alias("raw"), t.alias("t"),
-                    F.when(t.startswith("["), _parse_list(t)).alias("l"),
-                    F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,18)")).alias("d"),
-                    F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")).alias("f"))
-
-
 def canonical_cells(cols: list[str]) -> Column:
     """Array of the canonical texts of the given cells.
 
     The rule is written once and applied to each element, which keeps the
-    plan small however many columns a table has. Shared parts of the rule
-    (trimmed text, list and number parses) are computed once per cell in
-    earlier passes, and the rule itself only reads them.
+    plan small however many columns a table has.
     """
     raw = F.array(*[F.col(c).cast("string") for c in cols])
-    parts = F.transform(F.transform(raw, _cell_parts), _parsed_parts)
-    return F.transform(parts, lambda p: _canonical_from_parts(p["raw"], p["t"], p["l"], p["d"], p["f"]))
+    return F.transform(F.transform(raw, lambda cell: F.struct(cell.alias("raw"), strip_text(cell).alias("t"))), _canonical)
 
 
 def with_canonical(df: DataFrame, cols: list[str], prefix: str = "_canon_") -> DataFrame:
     """Add ``{prefix}{c}`` canonical text columns for the given cells."""
-    staged = spread_rows(df, cols[0]).withColumn(f"{prefix}all", canonical_cells(cols))
+    staged = df.withColumn(f"{prefix}all", canonical_cells(cols))
     return staged.withColumns({f"{prefix}{c}": F.col(f"{prefix}all")[i] for i, c in enumerate(cols)}) \
         .drop(f"{prefix}all")
 
@@ -104,9 +101,5 @@ def fingerprint(cols: list[str]) -> Column:
 
 
 def with_fingerprint(df: DataFrame, cols: list[str], name: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of the given cells' canonical content.
-
-    Canonical text is CPU work per cell, so short inputs are first spread
-    over the cluster's cores.
-    """
-    return spread_rows(df, cols[0]).withColumn(name, fingerprint(cols))
+    """Add the fingerprint of the given cells' canonical content."""
+    return df.withColumn(name, fingerprint(cols))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.functions.json_text import explode_documents
 from aerolake.operators import intake as ops_intake
 from aerolake.operators import submissions as ops
 from aerolake.session import scratch_path
@@ -153,20 +154,28 @@ def submission_intake(spark: SparkSession, root: str, now: dt.datetime = DEFAULT
     ``out_root``; rejected ones go to a quarantine table with their reason.
     """
     forms = _forms(spark, root)
-    routed = _routed(spark, root, forms)
-    stamped = ops_intake.stamped_batches(forms, routed, now)
-    rows = ops.parse_files(stamped.select("path", "content").withColumnRenamed("path", "path")) \
-        .filter((F.col("status") == "ok") & F.col("is_object"))
-    result = (stamped.select("batch_id", "path").join(rows, "path")
+    routed = _stored(_routed(spark, root, forms), "routed-batches")
+    stamped = _stored(ops_intake.stamped_batches(forms, routed, now), "stamped-batches")
+    rows = (explode_documents(stamped.select("batch_id", "content"), ["batch_id"], "content")
+            .filter((F.col("status") == "ok") & F.col("is_object")))
+    # Several requests may carry the same batch, which then has one path; each keeps its own rows.
+    result = (stamped.select("batch_id", "path").join(rows, "batch_id")
               .select("batch_id", "path", "pos", "contributor_uuid", "contributor_name", "creation_timestamp",
                       "registration_number", "transponder_code_hex"))
     land_batches(stamped, routed, out_root or scratch_path(spark, "intake"))
     return result
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder once, for the several steps that read it."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def land_batches(stamped: DataFrame, routed: DataFrame, out_root: str) -> list[str]:
     """Write each accepted batch as one JSON file at its path, and the quarantine table."""
-    written = files.write_documents(stamped.select("path", "content"), f"{out_root}/accepted")
+    written = files.write_documents(stamped.select("path", "content").dropDuplicates(["path"]), f"{out_root}/accepted")
     routed.filter(F.col("status") == "rejected").drop("payload") \
         .write.mode("errorifexists").parquet(f"{out_root}/quarantine")
     return written

@@ -128,8 +128,8 @@ INTAKE_PAYLOADS_SQL = f"""
     SELECT s.batch_id, 1, s.pos, 'link', a.text FROM body_links s JOIN att a ON a.url = s.url WHERE json_valid(a.text)
     UNION ALL
     SELECT batch_id, 2, 0, 'fenced',
-           {_STRIP.format(x="regexp_extract(section, '(?s)^\\s*```(?:json)?[ \\t]*\\r?\\n(.*?)\\n\\s*```', 1)")}
-    FROM forms WHERE regexp_matches(section, '(?s)^\\s*```(?:json)?[ \\t]*\\r?\\n(.*?)\\n\\s*```')
+           {_STRIP.format(x="regexp_extract(section, '(?ms)^[ \\t]*```[^\\n]*\\n(.*?)^[ \\t]*```', 1)")}
+    FROM forms WHERE regexp_matches(section, '(?ms)^[ \\t]*```[^\\n]*\\n(.*?)^[ \\t]*```')
     UNION ALL
     SELECT batch_id, 3, 0, 'section', text FROM (
       SELECT batch_id, {_STRIP.format(x="substr(section, least(coalesce(nullif(instr(section, '['), 0), 1000000000), coalesce(nullif(instr(section, '{'), 0), 1000000000)))")} AS text

@@ -17,16 +17,3 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     """Read one table of ``root``; ``columns`` narrows the scan."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
-
-
-def spread_rows(df: DataFrame, key: str) -> DataFrame:
-    """Give per-row heavy work (decoding, parsing) at least one task per core.
-
-    Inputs with fewer partitions than the cluster has cores, such as a few
-    large row groups of compressed documents, are hash-partitioned by
-    ``key``; inputs that are already split finely are left as they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, key)
-    return df

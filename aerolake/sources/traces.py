@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolake.sources.tables import spread_rows
 
 DATA_SOURCE = "adsb.lol"
 POINT_SLOTS = 14
@@ -117,7 +116,7 @@ def documents(files: DataFrame, shadow: bool = True) -> DataFrame:
     rule over every file seen.
     """
     # Decompression and parsing cost far more than moving compressed bytes once.
-    files = spread_rows(files.select("path", "content"), "path")
+    files = files.select("path", "content")
     if shadow:
         winners = (files.select("path").groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(
             same_name_key(F.col("path")))]).agg(F.max("path").alias("path"))

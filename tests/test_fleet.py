@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import normalise
+from table_rows import normalise
 from pyspark.sql import functions as F
 
 from aerolake.functions import fleet as ff

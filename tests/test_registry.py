@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import normalise
+from table_rows import normalise
 from pyspark.sql import functions as F
 
 from aerolake.functions import registry as rf
@@ -22,7 +22,7 @@ def test_canonical_cells(spark):
              "['b', 'a']": "a|b", "['b', None]": "None|b", "12D": "12D", "0x1p3": "0x1p3", "10E500": "10E500",
              " Acme\t": "Acme", "acme": "acme", None: ""}
     df = spark.createDataFrame([(k,) for k in cases], "v string")
-    got = {r.v: r.c for r in df.select("v", rf.canonical_cell(F.col("v")).alias("c")).collect()}
+    got = {r.v: r.c for r in df.select("v", rf.canonical_cells(["v"])[0].alias("c")).collect()}
     assert got == cases
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import duckdb_rows, normalise
+from table_rows import duckdb_rows, normalise
 from pyspark.sql import functions as F
 
 from aerolake.operators import sightings as ops

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duckdb_rows, normalise
+from table_rows import duckdb_rows, normalise
 
 from aerolake.plans import (fleet, fleet_sql, registry, registry_sql, sightings, sightings_sql, submissions,
                             submissions_sql)

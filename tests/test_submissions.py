@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from aerolake.functions.json_text import document_rows, json_type
+from aerolake.functions.json_text import document_rows, TYPE_NAMES
 from aerolake.operators import intake
 from aerolake.operators import submissions as ops
 
@@ -32,7 +32,7 @@ def parsed(spark):
 
 
 def test_json_types():
-    assert [json_type(v) for v in [None, True, 1, 1.0, 1e5, "x", [], {}]] == [
+    assert [TYPE_NAMES[type(v)] for v in [None, True, 1, 1.0, 1e5, "x", [], {}]] == [
         "null", "boolean", "integer", "number", "number", "string", "array", "object"]
     assert document_rows('{"a": 1} junk') == [{"status": "parse"}]
     assert document_rows("3") == [{"status": "not_container"}]
