@@ -64,14 +64,22 @@ def daily_airframes(spark: SparkSession, root: str, start=PERIOD_START, end=PERI
 
 
 def write_daily_sightings(sightings: DataFrame, path: str) -> None:
-    """Write sightings as Parquet partitioned by day, replacing only the days present."""
+    """Write sightings as Parquet partitioned by day, replacing only the days present.
+
+    Spark splits large days over several tasks.
+    """
     (sightings.withColumnRenamed("export_day", "day")
-     .repartition("day")
+     .hint("rebalance", "day")
      .sortWithinPartitions("time", "icao")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
+def publish_daily_sightings(spark: SparkSession, root: str, out: str, start=PERIOD_START, end=PERIOD_END) -> None:
+    """Reduce the days in [start, end) and write each to its own partition of the table ``out``."""
+    write_daily_sightings(daily_airframes_with_day(spark, root, start, end), out)
+
+
 def daily_aircraft_counts(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Per export day: distinct aircraft, points, and aircraft with a registration."""
     rows = observations_in_range(spark, root, start, end)

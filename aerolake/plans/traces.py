@@ -31,3 +31,11 @@ def trace_detail_fields(spark: SparkSession, root: str) -> DataFrame:
     """Typed detail columns of every accepted trace point."""
     return traces.observations(_files(spark, root)).select(
         "icao", "time", "aircraft_category", "aircraft_flight", "aircraft_nav_modes", "aircraft_nic", "aircraft_mach")
+
+
+def publish_observations(spark: SparkSession, root: str, out_root: str) -> dict[str, str]:
+    """Append the accepted points to ``observations``, by export day, and the rejected files to ``rejects``."""
+    written = {name: f"{out_root}/{name}" for name in ("observations", "rejects")}
+    traces.write_observations(ingest_trace_files(spark, root), written["observations"])
+    trace_file_rejects(spark, root).write.mode("append").parquet(written["rejects"])
+    return written

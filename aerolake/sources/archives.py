@@ -4,13 +4,15 @@ Each archive is read whole by one task (archives are not splittable, so
 parallelism comes from having many of them) and its members are streamed
 out as (path, content) rows, the same shape as a listing of loose trace
 files. A member that cannot be read yields a row without content, which the
-trace decoder rejects on its own; other members are unaffected.
+trace decoder rejects on its own; other members are unaffected. An archive
+that breaks off or isn't one yields such a row under its own path.
 """
 
 from __future__ import annotations
 
 import io
 import tarfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,13 +35,15 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             continue
                         try:
                             data = tar.extractfile(info).read()
-                        except (tarfile.TarError, OSError, EOFError):
+                        except (tarfile.TarError, OSError, EOFError, zlib.error):
                             data = None
                         rows["archive"].append(archive)
                         rows["path"].append(info.name)
                         rows["content"].append(data)
-            except (tarfile.TarError, OSError, EOFError):
-                pass
+            except (tarfile.TarError, OSError, EOFError, zlib.error):
+                rows["archive"].append(archive)
+                rows["path"].append(archive)
+                rows["content"].append(None)
             yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
 
 

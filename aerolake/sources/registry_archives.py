@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ def _lines(member: str, encoding: str):
             cols = batch.to_pydict()
             for path, blob in zip(cols["path"], cols["content"]):
                 rows = {"archive": [], "member": [], "line_no": [], "line": []}
+                names, broken = [], False
                 try:
                     with zipfile.ZipFile(io.BytesIO(blob)) as archive:
                         names = [n for n in archive.namelist() if n.rsplit("/", 1)[-1].upper() == member.upper()]
@@ -41,19 +43,31 @@ def _lines(member: str, encoding: str):
                                     rows["member"].append(name)
                                     rows["line_no"].append(i)
                                     rows["line"].append(line.rstrip("\r\n"))
-                except zipfile.BadZipFile:
-                    pass
+                except (zipfile.BadZipFile, EOFError, OSError, zlib.error):
+                    broken = True
+                if broken or not names:
+                    for column, value in zip(rows, (path, None, None, None)):
+                        rows[column].append(value)
                 yield pa.RecordBatch.from_pydict(rows, schema=_ARROW)
     return run
 
 
 def archive_lines(spark: SparkSession, location: str, member: str, encoding: str = "utf-8-sig") -> DataFrame:
-    """Every line of ``member`` in every ``*.zip`` below ``location``, with its archive and position."""
+    """Every line of ``member`` in every ``*.zip`` below ``location``, with its archive and position.
+
+    An archive that can't be read to its end, or lacks the member, gives a
+    row with only its path; see ``unreadable_archives``.
+    """
     zips = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
             .option("recursiveFileLookup", "true").load(location).select("path", "content"))
     return zips.mapInArrow(_lines(member, encoding), LINE_SCHEMA)
 
 
+def unreadable_archives(lines: DataFrame) -> DataFrame:
+    """Paths of the archives whose day is missing or cut short."""
+    return lines.filter(F.col("line_no").isNull()).select("archive")
+
+
 def delimited_records(lines: DataFrame, columns: list[str], delimiter: str = ",") -> DataFrame:
     """Records of the member lines (header lines dropped), split into text columns by position.
 

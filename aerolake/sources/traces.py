@@ -11,6 +11,7 @@ first reason that applies, and never fails the run.
 from __future__ import annotations
 
 import gzip
+import json
 import zlib
 
 import pandas as pd
@@ -63,21 +64,43 @@ def path_day(path: Column) -> Column:
     return F.to_date(F.nullif(F.concat_ws("-", *parts), F.lit("--")))
 
 
+def strict_json(text: str) -> str:
+    """The text of one JSON value, fit for a variant: of a repeated key, the last value counts.
+
+    Anything else, such as text after the value, raises ValueError.
+    """
+    repeated = []
+
+    def last_values(pairs):
+        fields = dict(pairs)
+        if len(fields) < len(pairs):
+            repeated.append(True)
+        return fields
+
+    def no_number(name):
+        raise ValueError(f"not a JSON number: {name}")
+
+    value = json.loads(text, object_pairs_hook=last_values, parse_constant=no_number)
+    return json.dumps(value) if repeated else text
+
+
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("reason", T.StringType())]))
 def gunzip_text(content: pd.Series) -> pd.DataFrame:
-    """Decompress each cell; incomplete or non-gzip data gives reason 'not_gzip'."""
+    """Decompress each cell; incomplete or non-gzip data gives reason 'not_gzip', other text than JSON 'bad_json'."""
     texts, reasons = [], []
     for blob in content:
         try:
+            if not blob:
+                raise EOFError("no data")
             raw = gzip.decompress(blob)
         except (OSError, EOFError, zlib.error, TypeError):
             texts.append(None)
             reasons.append("not_gzip")
             continue
         try:
-            texts.append(raw.decode("utf-8"))
+            texts.append(strict_json(raw.decode("utf-8")))
             reasons.append(None)
-        except UnicodeDecodeError:
+        except (ValueError, RecursionError):
             texts.append(None)
             reasons.append("bad_json")
     return pd.DataFrame({"text": texts, "reason": reasons})
@@ -110,19 +133,18 @@ def documents(files: DataFrame, shadow: bool = True) -> DataFrame:
     """Decompressed, parsed documents with their rejection reason (null when accepted).
 
     With ``shadow``, only the greatest path among copies of a trace counts.
-    The winner of each group is an aggregate over paths alone (combined
-    map-side, so a trace with very many copies stays cheap), joined back on
-    the unique path. Incremental readers pass ``shadow=False`` and apply the
-    rule over every file seen.
+    An aggregate over paths alone finds the traces that have copies, and only
+    these few are joined to the files. Incremental readers pass
+    ``shadow=False`` and apply the rule over every file seen.
     """
-    # Decompression and parsing cost far more than moving compressed bytes once.
     files = files.select("path", "content")
     if shadow:
-        winners = (files.select("path").groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(
-            same_name_key(F.col("path")))]).agg(F.max("path").alias("path"))
-                   .select("path", F.lit(False).alias("_shadowed")))
-        flagged = (files.select("path", "content").join(winners, "path", "left")
-                   .select("path", "content", F.coalesce("_shadowed", F.lit(True)).alias("_shadowed")))
+        name, day = same_name_key(F.col("path"))
+        copied = (files.groupBy(name.alias("_name"), day.alias("_day"))
+                  .agg(F.min("path").alias("_least"), F.max("path").alias("_greatest")).filter("_least < _greatest"))
+        flagged = (files.join(copied, (name == F.col("_name")) & day.eqNullSafe(F.col("_day")), "left")
+                   .select("path", "content", F.coalesce(F.col("path") < F.col("_greatest"), F.lit(False))
+                           .alias("_shadowed")))
     else:
         flagged = files.select("path", "content", F.lit(False).alias("_shadowed"))
     unzipped = flagged.select("path", "_shadowed", gunzip_text(F.col("content")).alias("_z"))
@@ -215,5 +237,5 @@ def observations(files: DataFrame, shadow: bool = True, keep_path: bool = False)
 
 
 def write_observations(obs: DataFrame, path: str) -> None:
-    """Append observations as Parquet partitioned by export day."""
-    obs.repartition("export_day").write.mode("append").partitionBy("export_day").parquet(path)
+    """Append observations as Parquet partitioned by export day; Spark splits large days over several tasks."""
+    obs.hint("rebalance", "export_day").write.mode("append").partitionBy("export_day").parquet(path)

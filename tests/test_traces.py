@@ -11,8 +11,9 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from aerolake.plans import sightings
 from aerolake.plans import traces as plans
-from aerolake.sources import traces
+from aerolake.sources import archives, registry_archives, traces
 
 
 def python_decode(root):
@@ -91,3 +92,46 @@ def test_observation_schema_is_fixed(spark, small):
 def test_detail_defaults(spark, small):
     rows = plans.trace_detail_fields(spark, small).collect()
     assert all(r.aircraft_nav_modes is not None and r.aircraft_category is not None for r in rows)
+
+
+def test_only_whole_json_is_accepted(spark):
+    # Trace texts made up for this test.
+    point = "[0, 1.5, 2.5, 100, 1, 2, 0, 0, null, null, null, null, null, null]"
+    good = '{"icao": "abc123", "timestamp": 1772323200, "trace": [%s]}' % point
+    texts = {"good": good, "text_after": good + " x", "two_values": good + good,
+             "repeated_key": good.replace('"icao": "abc123"', '"icao": "old", "icao": "new"'),
+             "not_a_number": good.replace("1.5", "NaN")}
+    files = spark.createDataFrame([(f"2026/03/01/{name}.json", bytearray(gzip.compress(text.encode())))
+                                   for name, text in texts.items()], "path string, content binary")
+    assert {r.path[11:-5]: r.reason for r in traces.rejects(files).collect()} == {
+        "text_after": "bad_json", "two_values": "bad_json", "not_a_number": "bad_json"}
+    assert sorted(r.icao for r in traces.observations(files).select("icao").collect()) == ["abc123", "new"]
+
+
+def test_unreadable_archives_are_reported(spark, tmp_path):
+    # Files made up for this test: neither is an archive.
+    (tmp_path / "day.tar.gz").write_bytes(b"no archive")
+    (tmp_path / "registry_2026-03-01.zip").write_bytes(b"no archive")
+    members = archives.scan_trace_archives(spark, str(tmp_path))
+    assert [r.reason for r in traces.rejects(members).collect()] == ["not_gzip"]
+    lines = registry_archives.archive_lines(spark, str(tmp_path), "MASTER.txt")
+    assert registry_archives.unreadable_archives(lines).count() == 1
+    assert registry_archives.delimited_records(lines, ["a"]).count() == 0
+
+
+def test_published_observations_read_back(spark, small, tmp_path):
+    written = plans.publish_observations(spark, small, str(tmp_path))
+    got = spark.read.parquet(written["observations"])
+    want = plans.ingest_trace_files(spark, small)
+    assert got.select("icao", "time", "export_day").exceptAll(want.select("icao", "time", "export_day")).count() == 0
+    assert got.count() == want.count()
+    assert spark.read.parquet(written["rejects"]).count() == plans.trace_file_rejects(spark, small).count()
+
+
+def test_published_sightings_read_back(spark, small, tmp_path):
+    for _ in range(2):      # a rerun replaces its days
+        sightings.publish_daily_sightings(spark, small, str(tmp_path / "sightings"))
+    got = spark.read.parquet(str(tmp_path / "sightings"))
+    want = sightings.daily_airframes_with_day(spark, small).withColumnRenamed("export_day", "day")
+    assert got.select("day", "icao", "r").exceptAll(want.select("day", "icao", "r")).count() == 0
+    assert got.count() == want.count()
