@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -83,40 +82,55 @@ def greatest_difference(top: int, percent: int) -> int:
     return 2 * top * (100 - percent) // (100 + percent)
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one set: linked sets share at least one."""
-    found = [np.empty(0, np.uint64)]
-    for band, top in size_bands(len(shingles), percent):
+def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of non-empty sets and the place of the set that each belongs to: linked sets share at least one."""
+    bands = np.array([size_bands(len(s), percent) for s in sets], np.int64).reshape(len(sets), 2, 2)
+    found, places = [], []
+    for number, top in ((bands[:, side, 0], bands[:, side, 1]) for side in (0, 1)):
         k = greatest_difference(top, percent)
-        if k == 0:   # only equal sets link, and those are one class
-            continue
-        found.append(_part_signatures(shingles, k, mix(np.array([band], np.uint64), 5)[0], 0))
-    return np.unique(np.concatenate(found))
-
-
-def _part_signatures(shingles: np.ndarray, k: int, tag: np.uint64, seed: int) -> np.ndarray:
+        some = np.flatnonzero(k > 0)   # otherwise only equal sets link, and those are one class
+        own, place = _part_signatures([sets[i] for i in some], k[some], mix(number[some].astype(np.uint64), 5), 0)
+        found.append(own)
+        places.append(some[place])
+    return np.concatenate(found), np.concatenate(places)
+
+
+def _part_signatures(sets: list[np.ndarray], k: np.ndarray, tags: np.ndarray,
+                     seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures and places of sets that differ from their partners in at most ``k`` shingles each."""
+    if not sets:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    shingles = np.concatenate(sets)
     values, homes = mix(shingles, 6), mix(shingles, 7 + seed)
-    if k > SMALL_DIFFERENCE:
-        # Differences that hit each of so many parts exactly once don't occur, so empty parts can go.
-        part = (homes % np.uint64(k + 1)).astype(np.int64)
-        counts = np.bincount(part, minlength=k + 1)
-        order = np.argsort(part, kind="stable")
-        full = np.flatnonzero(counts)
-        sums = np.add.reduceat(values[order], (np.cumsum(counts) - counts)[full])
-        return mix(sums + mix(full.astype(np.uint64), 8) + tag)
-    parts = (k + 2) // 2   # with at most k differences, some part has at most one
-    part = (homes % np.uint64(parts)).astype(np.int64) * 4 + ((homes >> np.uint64(40)) % np.uint64(4)).astype(np.int64)
-    sums, counts = np.zeros(parts * 4, np.uint64), np.bincount(part, minlength=parts * 4)
-    np.add.at(sums, part, values)
-    found = []
-    for number, kept in enumerate(combinations(range(4), 3)):
-        total = sums.reshape(parts, 4)[:, kept].sum(axis=1, dtype=np.uint64)
-        full = counts.reshape(parts, 4)[:, kept].sum(axis=1) > 0
-        own = mix(total + mix(np.arange(parts, dtype=np.uint64) * np.uint64(4) + np.uint64(number), 8) + tag)
+    small = k <= SMALL_DIFFERENCE
+    # k differences leave some part of (k + 2) // 2 with at most one, which spares three of its quarters.
+    # Differences that hit each of k + 1 parts exactly once don't occur, so there empty parts can go.
+    parts = np.where(small, (k + 2) // 2, k + 1)
+    begins = np.cumsum(parts) - parts
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    slot = 4 * (begins[owner] + (homes % parts.astype(np.uint64)[owner]).astype(np.int64))
+    slot += ((homes >> np.uint64(40)) % np.uint64(4)).astype(np.int64)
+    sums = np.zeros(4 * int(parts.sum()), np.uint64)
+    np.add.at(sums, slot, values)
+    sums, counts = sums.reshape(-1, 4), np.bincount(slot, minlength=len(sums)).reshape(-1, 4)
+
+    place = np.repeat(np.arange(len(sets)), parts)
+    number = (np.arange(len(place)) - begins[place]).astype(np.uint64)
+    total, members = sums.sum(axis=1, dtype=np.uint64), counts.sum(axis=1)
+    whole = ~small[place] & (members > 0)
+    found, places = [mix(total[whole] + mix(number[whole], 8) + tags[place[whole]])], [place[whole]]
+    cut = np.flatnonzero(small[place])
+    for quarter in range(4):
+        own = mix(total[cut] - sums[cut, quarter] + mix(number[cut] * np.uint64(4) + np.uint64(quarter), 8)
+                  + tags[place[cut]])
+        full = members[cut] > counts[cut, quarter]
         found.append(own[full])
-        for empty in own[~full]:
-            found.append(_part_signatures(shingles, k, empty, seed + 1))
-    return np.concatenate(found)
+        places.append(place[cut[full]])
+        again = place[cut[~full]]
+        fresh, of = _part_signatures([sets[i] for i in again], k[again], own[~full], seed + 1)
+        found.append(fresh)
+        places.append(again[of])
+    return np.concatenate(found), np.concatenate(places)
 
 
 def shingle_classes(docs: DataFrame, text: str, width: int, extra: list[str]) -> DataFrame:
@@ -160,11 +174,8 @@ def shared_signatures(docs: DataFrame, text: str, width: int, percent: int) -> D
     def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text, 4 * (4 << 20)):
             sets = {set_class(s): s for s in shingle_sets(batch.column(text), width) if len(s)}
-            own = [signatures(s, percent) for s in sets.values()]
-            if not own:
-                continue
-            owner = np.repeat(np.array(list(sets), np.int64).view(np.uint64), [len(s) for s in own])
-            pairs, first, company = shared(np.concatenate(own), owner)
+            found, place = signatures(list(sets.values()), percent)
+            pairs, first, company = shared(found, np.array(list(sets), np.int64).view(np.uint64)[place])
             rows = [emit(pairs[:, company], None)] if company.any() else []
             sent = pairs[:, first]
             home = (sent[0] >> np.uint64(33)) % np.uint64(homes)
