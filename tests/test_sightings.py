@@ -143,3 +143,11 @@ def test_identity_changes_ignore_blanks(spark):
         [(_ts(d.day, 3), "a", d, r, "T", 1, "O", 2000, "D", "A1") for d, r in zip(days, regs)], SCHEMA)
     changes = ops.identity_changes(ops.daily_airframes(df, "2026-03-01", "2026-03-29")).collect()
     assert [(c.day, c.field, c.old_value, c.new_value) for c in changes] == [(days[3], "r", "N1", "N2")]
+
+
+def test_published_backfill_reads_back(spark, small, tmp_path):
+    want, path = plans.publish_backfill(spark, small, str(tmp_path))
+    assert path.endswith("sightings_2026-03-01_2026-03-28.csv")
+    got = plans.combine_releases(spark, [path])
+    assert got.count() == want.count()
+    assert got.select("icao", "r", "t").exceptAll(want.select("icao", "r", "t")).count() == 0
