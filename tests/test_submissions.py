@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from aerolake.functions.json_text import document_rows, TYPE_NAMES
 from aerolake.operators import intake
 from aerolake.operators import submissions as ops
+from aerolake.plans import submissions as plans
+from aerolake.sources import releases
 
 # Made-up contributed files for the tests; none of it is real contributor data.
 FILES = {
@@ -128,3 +131,12 @@ def test_documents_land_at_their_paths(spark):
     back = {r.path.split("/landed/")[1]: r.content.rstrip("\n") for r in
             files.read_documents(spark, f"file:{out}/landed").collect()}
     assert back == {r.path: r.content for r in docs.collect()}
+
+
+def test_published_release_reads_back(spark, small, tmp_path):
+    path = plans.publish_community_release(spark, small, str(tmp_path), dt.date(2026, 4, 1))
+    assert path.endswith("_2026-04-01.csv")
+    want = plans.community_daily_release(spark, small)
+    got = releases.read_text_csv(spark, path, want.columns)
+    assert got.count() == want.count()
+    assert got.select("contributor_uuid").exceptAll(want.select("contributor_uuid").fillna("")).count() == 0
