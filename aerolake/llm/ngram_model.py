@@ -51,6 +51,12 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, begins + np.arange(len(begins))
 
 
+def _pairs(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Fingerprints of tokens with the one before each; of their 8 bytes, those that don't travel are zero."""
+    unused = np.uint64(8 * (8 - PAIR_BYTES))
+    return mix(before * _SPREAD + tokens, 31) >> unused << unused
+
+
 def _home(grams: np.ndarray, homes: int) -> np.ndarray:
     """Which segment holds a fingerprint; in order of the fingerprints."""
     return ((grams >> np.uint64(32)) * np.uint64(homes) >> np.uint64(32)).astype(np.int64)
@@ -129,7 +135,7 @@ class ModelPart:
         # The word before a token is the token before it in the column, or the end token.
         previous = np.empty_like(place)
         previous[1:], previous[:1] = place[:-1], np.searchsorted(own, _END)
-        pairs = mix(before * _SPREAD + tokens, 31)
+        pairs = _pairs(tokens, before)
         held = np.flatnonzero(self.pair_filter.holds(pairs))
         after, behind = rough[place[held]], rough[previous[held]]
         together = np.minimum(self.pair_filter.counts(pairs[held]), np.minimum(after, behind))
@@ -164,7 +170,7 @@ def count_tables(training: DataFrame, text: str = "text") -> DataFrame:
         for batch in slices(batches, text, SLICE_TEXT):
             tokens, before, _ = tokens_of(batch.column(text))
             rows = []
-            for is_pair, grams in ((False, tokens), (True, mix(before * _SPREAD + tokens, 31))):
+            for is_pair, grams in ((False, tokens), (True, _pairs(tokens, before))):
                 size = PAIR_BYTES if is_pair else 8
                 grams, counts = np.unique(grams, return_counts=True)
                 cuts = np.searchsorted(_home(grams, homes), np.arange(homes + 1))

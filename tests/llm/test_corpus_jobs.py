@@ -184,6 +184,17 @@ def test_word_scores_are_exact_in_any_number_of_parts(docs, texts, monkeypatch):
         {key: row["score"] for key, row in whole.items()})
 
 
+def test_word_pairs_of_the_training_texts_are_known(spark):
+    own = [f"w{i}" for i in range(100)]
+    rows = [*((i, " ".join(own)) for i in range(30)), (30, " ".join(own)), (31, " ".join(reversed(own)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row["doc_id"]: row["score"] / row["n_tokens"]
+             for row in ngram_model.with_scores(docs, F.col("doc_id") < 30).filter("doc_id >= 30").collect()}
+    single = 0.8 / 101
+    assert found[30] == pytest.approx(math.log10(0.2 + single), abs=0.05)     # every pair follows as in training
+    assert found[31] == pytest.approx(math.log10(single), abs=0.2)            # no pair does
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * (1 + i % 30), ("a", "b", "c", None)[min(3, i % 11)]) for i in range(6000)] + [(9999, None, "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
