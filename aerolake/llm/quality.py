@@ -20,7 +20,7 @@ SPACES = " \t\n\x0b\f\r"
 WINDOW = 8                   # words in a window that counts as repeated text
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-PLAIN_WORD = r"""(?<!\S)["'(]?[\p{L}\p{N}'’-]++[.,;:!?]?[")]?(?!\S)"""
+PLAIN_WORD = r"""(?<!\S)["'(]?[\p{L}\p{M}\p{N}'’-]++[.,;:!?।॥۔،؛؟]?[")]?(?!\S)"""
 LEAST_GOOD = 0.5             # probability of being good from which a document is kept
 
 

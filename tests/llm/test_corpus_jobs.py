@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import unicodedata
 from collections import Counter
 from itertools import combinations
 
@@ -115,6 +116,18 @@ def test_quality_measures_and_verdicts(spark):
     assert [found[key]["kept"] for key, _ in rows] == [True] * 40 + [False] * 21
 
 
+@pytest.mark.parametrize("sentence", [
+    "यह पुस्तक हिन्दी में लिखी गई है और बच्चों के लिए बहुत उपयोगी है।",
+    unicodedata.normalize("NFD", "Élève très âgé, où était la forêt près du château brûlé à Orléans?"),
+])
+def test_words_with_combining_marks_are_plain(spark, sentence):
+    text = " ".join([sentence] * 3)
+    row = quality.with_measures(spark.createDataFrame([(text,)], "text string")).select(
+        "measures", quality.rule_votes(F.col("measures"))[0].alias("vote")).first()
+    assert row["measures"]["n_plain_words"] == row["measures"]["n_words"] == len(text.split())
+    assert row["vote"] == 1
+
+
 PERSONAL = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
