@@ -6,7 +6,7 @@ Filters of several widths slide over the whole text, the strongest response
 of each is kept, and a logistic layer makes one score of them.
 
 The score depends on the text alone. Thresholds are set per language, so
-that the same share of clean training texts is flagged in each.
+that the same share of all clean training texts is flagged in each.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.arrow_words import mix, slices, word_fingerprints
+from aerolake.llm.staging import staged
 from aerolake.sources.tables import read_table
 
 TRAINING_ROWS = 3000          # labelled texts of either kind that the classifier learns from, at most
@@ -85,8 +86,20 @@ def _telling_buckets(words: np.ndarray, begins: np.ndarray, labels: np.ndarray)
     return np.clip(odds * np.minimum(1, seen.sum(axis=0) / 10), -3, 3) / 3
 
 
-def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Fit a model to texts with labels 0 and 1. With one kind of label only, every text scores alike."""
+def label_weights(sampled: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Weight of a training text by its label, from how many texts of each label were sampled and are present.
+
+    The sampled texts of a label together weigh as much as all that are present would.
+    """
+    share = (present / present.sum()) / (sampled / sampled.sum())
+    return share * (present.sum() / (2 * present)) ** BALANCE
+
+
+def train(texts: pa.Array, labels: np.ndarray, present: np.ndarray | None = None, seed: int = 0) -> ToxicityModel:
+    """Fit a model to texts with labels 0 and 1. With one kind of label only, every text scores alike.
+
+    ``present`` has the number of texts of each label where ``texts`` are a sample.
+    """
     draw = np.random.default_rng(seed)
     words, begins = word_buckets(texts)
     model = ToxicityModel(
@@ -101,7 +114,8 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
         filters[:, 0] = np.abs(filters[:, 0]) + 0.5
     parameters = [model.embeddings, *model.filters, *model.biases, model.weights]
     squares = [np.full(p.shape, 1e-3, np.float32) for p in parameters]
-    bias_square, balance = 1e-3, (len(labels) / (2 * np.bincount(labels, minlength=2))) ** BALANCE
+    sampled = np.bincount(labels, minlength=2)
+    bias_square, balance = 1e-3, label_weights(sampled, sampled if present is None else present)
     for _ in range(EPOCHS):
         for chosen in np.array_split(draw.permutation(len(labels)), max(1, len(labels) // 64)):
             own = np.concatenate([words[begins[i]:begins[i + 1]] for i in chosen])
@@ -138,23 +152,32 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     return model
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", language: str = "lang",
-        key: str = "doc_id") -> tuple[ToxicityModel, dict[str | None, float]]:
-    """A model and its threshold per language, from at most ``TRAINING_ROWS`` labelled texts of either kind.
+def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicityModel:
+    """A model from at most ``TRAINING_ROWS`` labelled texts of either kind, weighted by how many there are in all.
 
     Where there are more, those with the smallest hash of their key are used.
     """
     order = F.xxhash64(F.lit("training"), F.col(key))
     found = [labelled.filter(F.col(label) == kind).orderBy(order, key).limit(TRAINING_ROWS)
-             .select(text, F.col(label).cast("int"), language).toArrow() for kind in (0, 1)]
+             .select(text, F.col(label).cast("int")).toArrow() for kind in (0, 1)]
     rows = pa.concat_tables(found)
-    labels = rows.column(1).to_numpy().astype(np.int64)
-    model = train(rows.column(0), labels)
-    clean = model.scores(rows.column(0))[labels == 0]
-    languages = np.array(rows.column(2).to_pylist(), object)[labels == 0]
-    thresholds = {name: max(0.5, float(np.quantile(clean[languages == name], 1 - CLEAN_SHARE_FLAGGED)))
-                  for name in set(languages.tolist())}
-    return model, thresholds
+    present = np.array([table.num_rows for table in found])
+    if present.max() == TRAINING_ROWS:
+        counts = {int(row[label]): row["count"] for row in
+                  labelled.filter(F.col(label).isNotNull()).groupBy(label).count().collect()}
+        present = np.array([counts.get(kind, 0) for kind in (0, 1)])
+    return train(rows.column(0), rows.column(1).to_numpy().astype(np.int64), present)
+
+
+def language_thresholds(clean: DataFrame, language: str = "lang") -> dict[str | None, float]:
+    """Per language, the score that ``CLEAN_SHARE_FLAGGED`` of the clean texts reach, or 0.5 if that is more.
+
+    Scores count in steps of a millionth and from 0.5 on, so that a language
+    has a bounded number of them however many texts it has.
+    """
+    score = F.greatest(F.floor(F.col("score") * 1_000_000) / 1_000_000, F.lit(0.5))
+    return {row[language]: row["threshold"] for row in clean.groupBy(language).agg(
+        F.percentile(score, F.lit(1 - CLEAN_SHARE_FLAGGED)).alias("threshold")).collect()}
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
@@ -180,9 +203,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
     labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).filter("toxic is not null").distinct()
-    model, thresholds = fit(docs.filter(~held_out).join(labels, "doc_id"))
+    training = labels.filter(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+    model = fit(docs.join(training, "doc_id"))
+    scored = staged(with_toxicity(docs, model, carry=["doc_id", "lang"]), "toxicity-scores")
+    thresholds = language_thresholds(scored.join(training.filter("toxic = 0"), "doc_id"))
     by_language = F.coalesce(*(F.when(F.col("lang").eqNullSafe(F.lit(name)), F.lit(value))
                                for name, value in thresholds.items()), F.lit(0.5))
-    return (with_toxicity(docs, model, carry=["doc_id", "lang"])
-            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
-                    by_language.alias("threshold"), (F.col("score") >= by_language).alias("flagged")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), by_language.alias("threshold"),
+                         (F.col("score") >= by_language).alias("flagged"))

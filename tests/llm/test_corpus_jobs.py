@@ -11,6 +11,7 @@ import unicodedata
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -292,6 +293,29 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
     assert found.filter("score is null or score < 0 or score > 1").isEmpty()
 
 
+def test_toxicity_thresholds_count_all_clean_training_texts(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 300)       # fewer than there are of either label
+    folder = f"{data_dir}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic is not null").select("doc_id", "toxic").distinct()
+    langs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    rows = (toxicity.document_toxicity(spark, folder).filter("not held_out").join(labels, "doc_id")
+            .join(langs, "doc_id").filter("toxic = 0").collect())
+    for lang in {row["lang"] for row in rows}:
+        own = [row for row in rows if row["lang"] == lang]
+        assert own[0]["threshold"] == pytest.approx(
+            max(0.5, np.quantile([row["score"] for row in own], 0.99)), abs=0.001)
+
+
+def test_sampled_labels_weigh_as_all_texts_would(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 3)
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels, present: (len(texts), present.tolist()))
+    labelled = spark.createDataFrame([(i, f"w{i}", int(i % 5 == 0)) for i in range(50)], "doc_id long, text string, toxic int")
+    assert toxicity.fit(labelled) == (6, [40, 10])
+    whole = toxicity.label_weights(np.array([9000, 1000]), np.array([9000, 1000]))
+    sample = toxicity.label_weights(np.array([500, 500]), np.array([9000, 1000]))
+    assert sample[0] / sample[1] == pytest.approx(9 * whole[0] / whole[1])
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.PIECE_MODEL)
