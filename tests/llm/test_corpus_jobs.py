@@ -283,6 +283,25 @@ def test_licence_notices(spark):
     assert sorted((row["doc_id"], row["license"]) for row in found) == [(1, "Apache-2.0"), (2, "MIT")]
 
 
+def test_licence_notices_within_other_text(spark):
+    gnu = ("This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {} General "
+           "Public\n# License as published by the Free Software Foundation; either\n# version {} of the License, or (at your "
+           "option) any later version.\nimport os\n")
+    rows = [("Copyright 2024 Example Ltd. Licensed under the MIT License. All else is prose.", ["MIT"]),
+            ("# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in "
+             "compliance with the License.\n# You may obtain a copy of the License at\nimport os\nprint(os.name)", ["Apache-2.0"]),
+            ("x = 1 # Licensed under CC BY-SA 4.0. y = 2 # Released under the MIT License. z = 3", ["CC-BY-SA-4.0", "MIT"]),
+            ("/* Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+             "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+             "Software, and to permit persons */ int main;", ["MIT"]),
+            (gnu.format("Lesser", "2.1"), ["LGPL-2.1"]), (gnu.format("Affero", "3"), ["AGPL-3.0"]),
+            ("The license of the work is under the seat, and the driver is licensed.", []), (None, []), ("", [])]
+    found = licenses.notices(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert sorted((row["doc_id"], row["license"]) for row in found) == [(i, name) for i, (_, own) in enumerate(rows) for name in own]
+    assert {row["notice"] for row in found if row["doc_id"] == 0} == {"Licensed under the MIT License."}
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     found = toxicity.document_toxicity(spark, f"{data_dir}/sf0.1")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
