@@ -88,18 +88,19 @@ class PassageFinder:
         return sorted((self._items[number][0], edits) for number, edits in found.items())
 
 
-def item_blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's items as (id, plain text) in blocks of bounded size; equal texts once, under their least id."""
-    rows = benchmark.filter(F.col(text).isNotNull()).groupBy(text).agg(F.min(item).alias("_item")).select("_item", text)
+def item_blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[list, str]]]:
+    """The benchmark's items as (ids, plain text) in blocks of bounded size; equal texts once, with all their ids."""
+    rows = (benchmark.filter(F.col(text).isNotNull()).groupBy(text).agg(F.collect_set(item).alias("_items"))
+            .select("_items", text))
     block, size = [], 0
-    for name, content in rows.toLocalIterator():
+    for names, content in rows.toLocalIterator():
         content = plain_text(content)
         if len(content) < LEAST_LENGTH:
             continue
         if size + len(content) > BLOCK_CHARS and block:
             yield block
             block, size = [], 0
-        block.append((name, content))
+        block.append((sorted(names) or [None], content))
         size += len(content)
     if block:
         yield block
@@ -117,12 +118,12 @@ def passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", carry: l
     kind = benchmark.schema[item].dataType
     schema = docs.select(*wanted).schema.add("item_id", kind).add("edits", "integer")
 
-    def one_pass(items: list[tuple[int, str]]) -> DataFrame:
+    def one_pass(items: list[tuple[list, str]]) -> DataFrame:
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             finder = PassageFinder(items, edit_share)
             for batch in slices(batches, text):
                 found = [(row, name, edits) for row, content in enumerate(batch.column(text).to_pylist())
-                         for name, edits in finder.find(plain_text(content))]
+                         for names, edits in finder.find(plain_text(content)) for name in names]
                 if found:
                     at, names, edits = zip(*found)
                     own = batch.select(wanted).take(pa.array(at))
@@ -141,7 +142,7 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text")
     """The rows whose text holds no benchmark item, with all their columns."""
     blocks = list(item_blocks(benchmark, "item_id", "text"))
 
-    def keeping(items: list[tuple[int, str]]):
+    def keeping(items: list[tuple[list, str]]):
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             finder = PassageFinder(items)
             for batch in slices(batches, text):

@@ -262,6 +262,14 @@ def test_leaks_with_edits_are_found_and_others_not(spark):
     assert contamination.passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_of_equal_text_are_all_reported(spark):
+    passage = "which of these aircraft has the longest range without refuelling"
+    items = spark.createDataFrame([(1, passage), (2, passage), (3, passage + " in winter")], "item_id long, text string")
+    docs = spark.createDataFrame([(7, f"Tell me {passage}, please."), (8, "nothing")], "doc_id long, text string")
+    found = contamination.passages(docs, items, carry=["doc_id"]).collect()
+    assert sorted(map(tuple, found)) == [(7, 1, 0), (7, 2, 0)]
+
+
 def test_edit_distance_of_the_best_substring():
     draw = random.Random(1)
     for _ in range(60):
