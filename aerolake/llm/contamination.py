@@ -4,7 +4,8 @@ Texts and items are compared as lower-case words with single spaces. An
 item may differ by ``k`` edits, a share of its length. Cut into ``k + 1``
 pieces, at least one piece of it then stands unchanged in the document. One
 automaton finds all pieces of all items in one pass over a text, and Myers'
-bit-parallel edit distance checks the places found.
+bit-parallel edit distance checks the places found. Items too short for an
+edit are found as whole words only.
 
 The items are the stated set; documents stay where they are and never meet
 each other.
@@ -24,7 +25,6 @@ from aerolake.llm.arrow_words import slices
 from aerolake.sources.tables import read_table
 
 EDIT_SHARE = 0.05             # edits allowed per character of an item
-LEAST_LENGTH = 25             # shorter items, in plain characters, are everyday phrases and find nothing
 BLOCK_CHARS = 4_000_000       # of items looked for in one pass over the documents
 
 _BREAK = re.compile(r"[\W_]+")
@@ -62,7 +62,10 @@ class PassageFinder:
         self._items = [(name, text, int(len(text) * edit_share)) for name, text in items]
         self._pieces = ahocorasick.Automaton()
         homes: dict[str, list[tuple[int, int]]] = {}
-        for number, (_, text, budget) in enumerate(self._items):
+        for number, (name, text, budget) in enumerate(self._items):
+            if not budget:
+                text = f" {text} "
+                self._items[number] = (name, text, budget)
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for begin, end in zip(cuts, cuts[1:]):
                 homes.setdefault(text[begin:end], []).append((number, begin))
@@ -72,6 +75,7 @@ class PassageFinder:
 
     def find(self, text: str) -> list[tuple[int, int]]:
         """(item id, edits) of each item that the text holds, with its fewest edits."""
+        text = f" {text} "
         found: dict[int, int] = {}
         checked: dict[int, int] = {}      # up to where a text was searched for an item
         for last, (length, homes) in self._pieces.iter(text):
@@ -95,7 +99,7 @@ def item_blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tup
     block, size = [], 0
     for names, content in rows.toLocalIterator():
         content = plain_text(content)
-        if len(content) < LEAST_LENGTH:
+        if not content:
             continue
         if size + len(content) > BLOCK_CHARS and block:
             yield block
@@ -110,7 +114,8 @@ def passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", carry: l
              item: str = "item_id", item_text: str = "text", edit_share: float = EDIT_SHARE) -> DataFrame:
     """``carry`` columns (all by default) of each row once per item it holds, with ``item_id`` and ``edits``.
 
-    Null and empty texts hold nothing, and without items the result is
+    Null and empty texts hold nothing, items without a letter or digit aren't
+    looked for, and without items the result is
     empty. Repeated rows are each reported. Input columns named ``item_id``
     or ``edits`` are replaced. Larger benchmarks take several passes.
     """

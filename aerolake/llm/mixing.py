@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolake.llm.staging import staged
+from aerolake.llm.staging import free_name, staged
 from aerolake.sources.tables import read_table
 
 WEIGHTS = (1, 2, 3)      # of the sources in order of their names, repeating
@@ -67,10 +67,11 @@ def with_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", source
              .groupBy("source").agg(F.sum("size").alias("source_size")))
     # As a stored table the targets have a known size, by which Spark decides whether to broadcast them.
     targets = staged(source_targets(sizes, weights, most_repeats), "source-targets")
-    targets = targets.withColumnRenamed("source", "_source")
+    own = free_name(plain, "source")
+    targets = targets.withColumnRenamed("source", own)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 11) / F.lit(float(1 << 53))
-    return (plain.join(targets, plain[source].eqNullSafe(targets["_source"])).drop("_source")
+    return (plain.join(targets, plain[source].eqNullSafe(targets[own])).drop(targets[own])
             .withColumn("size", word_count(F.col(text)))
             .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")))
 
@@ -78,7 +79,7 @@ def with_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix with their input columns: each row as often as ``with_copies`` takes it."""
     taken = with_copies(docs, **options).filter("copies > 0")
-    repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    repeated = taken.withColumn(free_name(taken, "copy"), F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*(c for c in docs.columns))
 
 

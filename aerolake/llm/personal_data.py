@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.label_model import fit_votes
-from aerolake.llm.staging import staged
+from aerolake.llm.staging import free_name, staged
 from aerolake.sources.tables import read_table
 
 
@@ -134,13 +134,14 @@ def with_personal_data(docs: DataFrame, text: str = "text", carry: list[str] | N
     different kinds may overlap. Input columns that bear one of the new
     names are replaced.
     """
-    wanted = [c for c in (docs.columns if carry is None else carry) if c not in ("base_spans", "spans", "_possible")]
+    wanted = [c for c in (docs.columns if carry is None else carry) if c not in ("base_spans", "spans")]
+    maybe = free_name(docs, "possible")
     content = F.coalesce(F.col(text), F.lit(""))
     found = staged(docs.select(*dict.fromkeys([*wanted, text])).select(
         *wanted, F.concat(*(_spans(content, pattern) for pattern in PATTERNS)).alias("base_spans"),
         F.transform(F.filter(_matches(content, CREDENTIAL), lambda match: F.rlike(match["value"], F.lit("[0-9]"))),
-                    _labelled).alias("_possible")), "personal-data")
-    possible = found.select(F.explode("_possible").alias("_one")).select("_one.votes", "_one.features")
+                    _labelled).alias(maybe)), "personal-data")
+    possible = found.select(F.explode(maybe).alias("one")).select("one.votes", "one.features")
     weights = fit_votes(possible.select("votes"), LABELERS)
     overall, odds = _feature_odds(possible, weights.probability(F.col("votes")))
     known = F.create_map(*(F.lit(x) for pair in odds.items() for x in pair)) if odds else None
@@ -151,9 +152,9 @@ def with_personal_data(docs: DataFrame, text: str = "text", carry: list[str] | N
         return F.aggregate(one["features"], F.lit(overall),
                            lambda total, name: total + F.coalesce(F.try_element_at(known, name), F.lit(0.0))) > 0
 
-    added = F.transform(F.filter("_possible", decided), lambda one: F.struct(
+    added = F.transform(F.filter(maybe, decided), lambda one: F.struct(
         F.lit(CREDENTIAL.kind).alias("kind"), one["start"], one["end"]))
-    return found.withColumn("spans", F.concat("base_spans", added)).drop("_possible")
+    return found.withColumn("spans", F.concat("base_spans", added)).drop(maybe)
 
 
 def redacted(text: Column, spans: Column) -> Column:

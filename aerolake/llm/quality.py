@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.label_model import fit_votes
-from aerolake.llm.staging import staged
+from aerolake.llm.staging import free_name, staged
 from aerolake.sources.tables import read_table
 
 SPACES = " \t\n\x0b\f\r"
@@ -74,21 +74,22 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add a struct ``measures`` of the whole text. Null texts have no words."""
     content = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    plain = docs.withColumn("_words", words_of(content)).withColumn("_lines", lines)
+    words, own_lines = free_name(docs, "words"), free_name(docs, "lines")
+    plain = docs.withColumn(words, words_of(content)).withColumn(own_lines, lines)
     letters = F.length(F.regexp_replace(content, r"[^A-Za-z]+", ""))
     return plain.withColumn("measures", F.struct(
-        F.size("_words").cast("long").alias("n_words"),
+        F.size(words).cast("long").alias("n_words"),
         F.length(_without(content, SPACES)).cast("long").alias("word_chars"),
         (F.length(content) - F.length(_without(content, "#*$%&|<>"))).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("_words")).cast("long").alias("n_repeat_words"),
-        F.size(F.filter("_words", lambda word, at: word == F.get("_words", at - 1))).cast("long").alias("n_stutters"),
-        F.size("_lines").cast("long").alias("n_lines"),
+        (F.size(own_lines) - F.size(F.array_distinct(own_lines))).cast("long").alias("n_dup_lines"),
+        _repeated_words(F.col(words)).cast("long").alias("n_repeat_words"),
+        F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))).cast("long").alias("n_stutters"),
+        F.size(own_lines).cast("long").alias("n_lines"),
         letters.cast("long").alias("n_letters"),
         F.length(F.regexp_replace(content, r"[^A-Z]+", "")).cast("long").alias("n_capitals"),
         (F.length(content) - F.length(_without(content, "!?"))).cast("long").alias("n_marks"),
         F.regexp_count(content, F.lit(PLAIN_WORD)).cast("long").alias("n_plain_words"),
-    )).drop("_words", "_lines")
+    )).drop(words, own_lines)
 
 
 def rule_votes(measures: Column) -> Column:

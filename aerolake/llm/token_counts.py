@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ CONTEXT_TOKENS = 4096
 PIECE_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"     # stands for a space inside the vocabulary
-_PRE_TOKEN = re.compile(r"[\t\n\r]| *[^ \t\n\r]+| +")
+_PRE_TOKEN = re.compile(r"[\t\n]| *[^ \t\n]+| +")
 _WHOLE = re.compile(r"(?s).+")
 
 
@@ -46,7 +47,7 @@ class PieceCounter:
         from sentencepiece import sentencepiece_model_pb2
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         spec = proto.normalizer_spec
-        crossing = re.compile(f"[^{_SPACE_MARK}]{_SPACE_MARK}|.[\t\n\r]|[\t\n\r].")
+        crossing = re.compile(f"[^{_SPACE_MARK}]{_SPACE_MARK}|.[\t\n]|[\t\n].")
         return (proto.trainer_spec.model_type == proto.trainer_spec.BPE and not spec.precompiled_charsmap
                 and spec.add_dummy_prefix and not spec.remove_extra_whitespaces
                 and not any(piece.type == piece.USER_DEFINED or crossing.search(piece.piece) for piece in proto.pieces))
@@ -55,7 +56,7 @@ class PieceCounter:
         if self._cut is _WHOLE:
             return [len(ids) for ids in self._encode(texts, num_threads=1)]
         # The model puts a space before each text, and its space mark in a text counts as a space.
-        parts = [self._cut.findall(" " + text.replace(_SPACE_MARK, " ")) if text else [] for text in texts]
+        parts = [Counter(self._cut.findall(" " + text.replace(_SPACE_MARK, " "))) if text else {} for text in texts]
         if len(self._known) > KEPT_COUNTS:
             self._known.clear()
         fresh = list(set().union(*parts).difference(self._known))
@@ -63,7 +64,7 @@ class PieceCounter:
         own = dict(zip(fresh, (len(ids) - self._lead for ids in
                                self._encode(["\n" + part for part in fresh], num_threads=1))))
         self._known.update(own)
-        found = [sum(map(self._known.__getitem__, part)) for part in parts]
+        found = [sum(self._known[word] * times for word, times in part.items()) for part in parts]
         for part in own:
             if len(part) > KEPT_LENGTH:
                 del self._known[part]

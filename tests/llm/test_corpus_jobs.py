@@ -254,11 +254,11 @@ def test_leaks_with_edits_are_found_and_others_not(spark):
         at = draw.randrange(5, len(text) - 5)
         rows.append((item, f"{prose(draw, 50)}\n{text[:at]}q{text[at + 1:].upper()} {prose(draw, 9)}"))
         rows.append((100 + item, f"{text[:len(text) // 2]} {prose(draw, 50)}"))
-    rows += [(200, None), (201, ""), (202, "short")]
+    rows += [(200, None), (201, ""), (202, "In short."), (203, "shorter")]
     docs, benchmark = (spark.createDataFrame(r, f"{name} long, text string") for r, name in ((rows, "doc_id"), (items, "item_id")))
     found = contamination.passages(docs, benchmark, carry=["doc_id"]).collect()
-    assert sorted((row["doc_id"], row["item_id"]) for row in found) == [(i, i) for i in range(20)]
-    assert contamination.without_passages(docs, benchmark).count() == len(rows) - 20
+    assert sorted((row["doc_id"], row["item_id"]) for row in found) == [*((i, i) for i in range(20)), (202, 90)]
+    assert contamination.without_passages(docs, benchmark).count() == len(rows) - 21
     assert contamination.passages(docs, benchmark.limit(0)).count() == 0
 
 
@@ -337,7 +337,7 @@ def test_sampled_labels_weigh_as_all_texts_would(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "TRAINING_ROWS", 3)
     monkeypatch.setattr(toxicity, "train", lambda texts, labels, present: (len(texts), present.tolist()))
     labelled = spark.createDataFrame([(i, f"w{i}", int(i % 5 == 0)) for i in range(50)], "doc_id long, text string, toxic int")
-    assert toxicity.fit(labelled) == (6, [40, 10])
+    assert toxicity.fit(labelled.drop("toxic"), labelled.drop("text")) == (6, [40, 10])
     whole = toxicity.label_weights(np.array([9000, 1000]), np.array([9000, 1000]))
     sample = toxicity.label_weights(np.array([500, 500]), np.array([9000, 1000]))
     assert sample[0] / sample[1] == pytest.approx(9 * whole[0] / whole[1])
