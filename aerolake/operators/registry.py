@@ -11,6 +11,11 @@ fingerprint and combine map-side.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,8 +44,8 @@ def _cell(c: Column) -> Column:
     return F.when(c.isNull() | (c == "None"), F.lit("")).otherwise(c)
 
 
-def flatten(snapshots: DataFrame) -> DataFrame:
-    """One wide row per snapshot row, with prefixes, renamed clashes and the entity key."""
+def flatten(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One wide row per snapshot row, with prefixes, renamed clashes and the entity key, and ``keep`` columns as they are."""
     nested = {}
     for struct_name, prefix, fields in NESTED:
         for f in fields:
@@ -57,7 +62,7 @@ def flatten(snapshots: DataFrame) -> DataFrame:
         *[_cell(F.col(c)).alias(c) for c in TOP_COLUMNS],
         _cell(F.col("aircraft_type")).alias("aircraft_type_2"),
         _cell(F.col("engine_type")).alias("engine_type_2"),
-        *[v.alias(k) for k, v in nested.items()])
+        *[v.alias(k) for k, v in nested.items()], *keep)
 
 
 def align(flat: DataFrame, history_columns: list[str]) -> DataFrame:
@@ -77,48 +82,86 @@ def with_fingerprint(df: DataFrame, content: list[str] = CONTENT_COLUMNS) -> Dat
     return rf.with_fingerprint(df, content)
 
 
-def first_versions(rows: DataFrame, columns: list[str] = HISTORY_COLUMNS) -> DataFrame:
-    """Earliest row of each fingerprint, ties broken by the row's own values."""
+def first_versions(rows: DataFrame, columns: list[str] = HISTORY_COLUMNS, then_by: tuple[str, ...] = ()) -> DataFrame:
+    """Earliest row of each fingerprint, ties broken by ``then_by`` columns and then by the row's own values."""
     content = [c for c in columns if c != "download_date"]
-    best = F.min(F.struct(*[F.col(c) for c in columns])).alias("_first")
+    best = F.min(F.struct("download_date", *then_by, F.struct(*columns).alias("row"))).alias("_first")
     return (with_fingerprint(rows, content).groupBy("fingerprint").agg(best)
-            .select("fingerprint", *[F.col(f"_first.{c}").alias(c) for c in columns]))
+            .select("fingerprint", *[F.col(f"_first.row.{c}").alias(c) for c in columns]))
 
 
 def merge_history(history: DataFrame, new_rows: DataFrame, history_fingerprints: DataFrame | None = None,
-                  columns: list[str] | None = None) -> DataFrame:
+                  columns: list[str] | None = None, then_by: tuple[str, ...] = ()) -> DataFrame:
     """History plus the first row of every version it does not hold yet.
 
     ``history_fingerprints`` may be the stored fingerprints of the history;
-    without it they are computed from the history rows.
+    without it they are computed from the history rows. ``then_by`` names
+    columns of the new rows that decide between equal versions of one date.
     """
     columns = columns or history.columns
     content = [c for c in columns if c != "download_date"]
     if history_fingerprints is None:
         history_fingerprints = with_fingerprint(history, content).select("fingerprint")
-    fresh = first_versions(new_rows.select(*columns), columns).join(history_fingerprints, "fingerprint", "left_anti")
+    fresh = first_versions(new_rows.select(*columns, *then_by), columns, then_by).join(history_fingerprints, "fingerprint", "left_anti")
     return history.select(*columns).unionByName(fresh.select(*columns))
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each file split its falling dates, and one row with its size and its outer dates."""
+    names = ["file", "begin", "place", "is_split", "previous_date", "download_date"]
+    split, rows = None, []
+
+    def closed(split: tuple, size: int, first: str, last: str) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([v]) for v in (*split, size, True)] +
+                                          [pa.array([v], pa.string()) for v in (last, first)], names=names)
+
+    for batch in batches:
+        files, begins, dates = batch.columns
+        moved = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(begins[1:], begins[:-1]))
+        edges = [0, *(np.flatnonzero(moved.to_numpy(zero_copy_only=False)) + 1), batch.num_rows]
+        for start, end in zip(edges[:-1], edges[1:]):
+            if start == end:
+                continue
+            key, own = (files[start].as_py(), begins[start].as_py()), dates[start:end]
+            if key != split:
+                if split is not None:
+                    yield closed(split, *rows)
+                split, rows = key, [0, own[0].as_py(), None]
+            else:
+                own = pa.concat_arrays([pa.array([rows[2]], own.type), own])
+            falls = np.flatnonzero(pc.fill_null(pc.less(own[1:], own[:-1]), False).to_numpy(zero_copy_only=False)) + 1
+            size = end - start
+            if len(falls):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key[0]] * len(falls)), pa.array([key[1]] * len(falls)),
+                     pa.array(rows[0] + falls - (len(own) - size)), pa.array([False] * len(falls)),
+                     own.take(pa.array(falls - 1)), own.take(pa.array(falls))], names=names)
+            rows = [rows[0] + size, rows[1], own[-1].as_py()]
+    if split is not None:
+        yield closed(split, *rows)
+
+
 def date_regressions(history: DataFrame) -> DataFrame:
     """Rows whose download_date text is earlier than the row before it in load order.
 
-    Load order is file then row position; positions come from per-file row
-    counts, and each row meets its predecessor through an equi join, so no
-    single task sees the whole table.
+    ``history`` is read from files; load order is file, then position. Tasks
+    compare neighbours within the file splits that they read. Between splits
+    only their first and last dates meet, one row per split.
     """
-    rows = history.select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx"),
-                          F.col("download_date"))
-    counts = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per file: a running sum over this small table gives each file's offset.
-    offsets = counts.select("_file", F.sum("_n").over(
-        Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
-    positioned = rows.join(offsets, "_file").select(
-        (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx")).alias("row_number"), "download_date")
-    prev = positioned.select((F.col("row_number") + 1).alias("row_number"), F.col("download_date").alias("previous_date"))
-    return (positioned.join(prev, "row_number")
-            .filter(F.col("download_date") < F.col("previous_date"))
-            .select(F.col("row_number").cast("bigint"), "previous_date", "download_date"))
+    rows = history.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("begin"),
+                          F.col("download_date").cast("string").alias("download_date"))
+    found = rows.mapInArrow(_neighbours, "file string, begin long, place long, is_split boolean, previous_date string, "
+                                         "download_date string")
+    order = Window.orderBy("file", "begin")
+    splits = found.filter("is_split").select(
+        "file", "begin", F.coalesce(F.sum("place").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("before"), F.lag("previous_date").over(order).alias("last_date"), F.col("download_date").alias("first_date"))
+    inside = (found.filter("not is_split").join(splits, ["file", "begin"])
+              .select((F.col("before") + F.col("place")).alias("row_number"), "previous_date", "download_date"))
+    across = splits.filter("first_date < last_date").select(
+        F.col("before").alias("row_number"), F.col("last_date").alias("previous_date"),
+        F.col("first_date").alias("download_date"))
+    return inside.unionByName(across)
 
 
 def field_changes(versions: DataFrame, key: str = "registration_number",

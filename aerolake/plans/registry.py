@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 from aerolake.functions import registry as rf
 from aerolake.operators import registry as ops
 from aerolake.plans import sightings
-from aerolake.sources import releases
+from aerolake.sources import registry_archives, releases
 from aerolake.sources.tables import read_table
 
 
@@ -76,25 +76,58 @@ def registry_backfill(spark: SparkSession, root: str) -> DataFrame:
     return ops.merge_history(history, snapshots)
 
 
+def registry_snapshot_zips(spark: SparkSession, root: str) -> DataFrame:
+    """Every registration of every readable registry archive, in the shape of the snapshot table."""
+    return registry_archives.registry_snapshots(read_table(spark, root, "registry_archives", ["path", "content"])).drop("path")
+
+
+def registry_archive_release(spark: SparkSession, root: str) -> DataFrame:
+    """History continued with the registry archives as issued; of equal rows of one date, the least path's counts."""
+    history = read_history(spark, root)
+    snapshots = registry_archives.registry_snapshots(read_table(spark, root, "registry_archives", ["path", "content"]))
+    flat = ops.align(ops.flatten(snapshots, keep=("path",)), [*history.columns, "path"])
+    return ops.merge_history(history, flat, then_by=("path",))
+
+
+def _publish_history(spark: SparkSession, merged: DataFrame, out_root: str) -> dict:
+    """Write a version history as one release named by its dates, and its fingerprints.
+
+    The release is checked as written, so dates that go backwards anywhere
+    in it are counted.
+    """
+    bounds = merged.agg(F.min("download_date").alias("s"), F.max("download_date").alias("e")).first()
+    path = releases.write_csv_release(merged, out_root, "registry_history", _date(bounds["s"]), _date(bounds["e"]))
+    written = releases.read_text_csv(spark, path, merged.columns)
+    content = [c for c in merged.columns if c != "download_date"]
+    fp_path = f"{out_root}/fingerprints"
+    ops.with_fingerprint(written, content).select("fingerprint").distinct().write.mode("errorifexists").parquet(fp_path)
+    return {"history": path, "fingerprints": fp_path,
+            "date_regressions": ops.date_regressions(releases.read_csv_parts(spark, path, merged.columns)).count()}
+
+
 def publish_daily_release(spark: SparkSession, root: str, out_root: str, day=None,
                           history_fingerprints: str | None = None) -> dict:
-    """Daily job: merge the snapshot, check date order, write the history CSV and its fingerprints.
+    """Daily job: merge the snapshot, write the history CSV and its fingerprints, and check the release's date order.
 
     Stored fingerprints of the previous day, when given, spare re-hashing the
     whole history. The input history is never overwritten.
     """
-    history = read_history(spark, root)
     stored = spark.read.parquet(history_fingerprints) if history_fingerprints else None
-    merged = ops.merge_history(history, align_snapshot_columns(spark, root, day), stored)
-    bounds = merged.agg(F.min("download_date").alias("s"), F.max("download_date").alias("e")).first()
-    start, end = _date(bounds["s"]), _date(bounds["e"])
-    path = releases.write_csv_release(merged, out_root, "registry_history", start, end)
-    written = releases.read_text_csv(spark, path, merged.columns)
-    regressions = ops.date_regressions(history).count()
-    fp_path = f"{out_root}/fingerprints"
-    ops.with_fingerprint(written, [c for c in merged.columns if c != "download_date"]) \
-        .select("fingerprint").distinct().write.mode("errorifexists").parquet(fp_path)
-    return {"history": path, "fingerprints": fp_path, "date_regressions": regressions}
+    merged = ops.merge_history(read_history(spark, root), align_snapshot_columns(spark, root, day), stored)
+    return _publish_history(spark, merged, out_root)
+
+
+def publish_backfill(spark: SparkSession, root: str, out_root: str) -> dict:
+    """Write the history continued with every snapshot as one release."""
+    return _publish_history(spark, registry_backfill(spark, root), out_root)
+
+
+def publish_archive_release(spark: SparkSession, root: str, out_root: str) -> dict:
+    """Write the history continued with the registry archives, and a table of the archives that gave nothing."""
+    written = _publish_history(spark, registry_archive_release(spark, root), out_root)
+    rejects = registry_archives.archive_rejects(read_table(spark, root, "registry_archives", ["path", "content"]))
+    rejects.write.mode("errorifexists").parquet(f"{out_root}/rejected_archives")
+    return written | {"rejects": f"{out_root}/rejected_archives"}
 
 
 def registry_date_regressions(spark: SparkSession, root: str) -> DataFrame:

@@ -57,11 +57,15 @@ def write_csv_release(df: DataFrame, root: str, name: str, start: dt.date, end:
     return path
 
 
+def read_csv_parts(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """CSV parts as they are: all-text columns matched by header name, with the files' metadata."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+
+
 def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read CSV parts as all-text columns matched by header name; null becomes ''."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+    return read_csv_parts(spark, path, columns).select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
 def parse_iso_time(text: Column) -> Column:

@@ -132,26 +132,3 @@ def test_publish_daily_release_round_trip(spark, small):
     # the next day's merge can use the stored fingerprints instead of re-hashing the history
     again = plans.publish_daily_release(spark, small, out + "-next", history_fingerprints=result["fingerprints"])
     assert again["date_regressions"] >= 0
-
-
-def test_registry_archives(spark):
-    import tempfile
-    import zipfile
-
-    from aerolake.sources import registry_archives as ra
-    folder = tempfile.mkdtemp(prefix="registry-zips-", dir="/tmp")
-    # Made-up registry extracts: fixed-width padded cells, a header line, two days.
-    for day, rows in [("2026-03-01", ["N1  ,ACME ,001", "N2  ,BETA ,002"]), ("2026-03-02", ["N1  ,ACME ,001"])]:
-        with zipfile.ZipFile(f"{folder}/registry_{day}.zip", "w") as z:
-            z.writestr("MASTER.txt", "﻿N-NUMBER,MFR NAME,SERIAL NUMBER,\r\n" + "\r\n".join(rows) + "\r\n")
-            z.writestr("ENGINE.txt", "CODE,NAME\r\nE1,X\r\n")
-        # a broken archive is skipped, not fatal
-    with open(f"{folder}/registry_2026-03-03.zip", "wb") as f:
-        f.write(b"not a zip")
-    lines = ra.archive_lines(spark, f"file:{folder}", "master.txt")
-    cols = ra.header_columns(lines)
-    assert cols == ["n_number", "mfr_name", "serial_number"]
-    got = sorted(tuple(r) for r in ra.delimited_records(lines, cols).collect())
-    import datetime as dt
-    assert got == [(dt.date(2026, 3, 1), "N1", "ACME", "001"), (dt.date(2026, 3, 1), "N2", "BETA", "002"),
-                   (dt.date(2026, 3, 2), "N1", "ACME", "001")]

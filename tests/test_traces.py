@@ -13,7 +13,7 @@ import pytest
 
 from aerolake.plans import sightings
 from aerolake.plans import traces as plans
-from aerolake.sources import archives, registry_archives, traces
+from aerolake.sources import archives, traces
 
 
 def python_decode(root):
@@ -109,14 +109,10 @@ def test_only_whole_json_is_accepted(spark):
 
 
 def test_unreadable_archives_are_reported(spark, tmp_path):
-    # Files made up for this test: neither is an archive.
+    # A file made up for this test: it isn't an archive.
     (tmp_path / "day.tar.gz").write_bytes(b"no archive")
-    (tmp_path / "registry_2026-03-01.zip").write_bytes(b"no archive")
     members = archives.scan_trace_archives(spark, str(tmp_path))
     assert [r.reason for r in traces.rejects(members).collect()] == ["not_gzip"]
-    lines = registry_archives.archive_lines(spark, str(tmp_path), "MASTER.txt")
-    assert registry_archives.unreadable_archives(lines).count() == 1
-    assert registry_archives.delimited_records(lines, ["a"]).count() == 0
 
 
 def test_published_observations_read_back(spark, small, tmp_path):
