@@ -191,3 +191,28 @@ def schema_update(declared: DataFrame, tag_rows: DataFrame) -> DataFrame:
            .select("tag", "type", tag_fragment(F.col("type")).alias("definition"), F.lit(True).alias("is_new")))
     kept = declared.select("tag", "type", "definition", F.lit(False).alias("is_new"))
     return kept.unionByName(new).orderBy("tag")
+
+
+def schema_upkeep(declared: DataFrame, landed: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The tag schema after an intake: (tag, type, definition, is_new, uses, mismatches).
+
+    ``landed`` and ``accepted`` are ``tags`` of contributed files (by path)
+    and of accepted requests (by batch_id), which come later. Declared tags
+    stay as they are. A well-named new tag has the type of its first
+    occurrence. ``mismatches`` counts the uses with another type.
+    """
+    order = F.struct("later", "path", "batch_id", "pos", "tag_pos")
+    types = (landed.withColumn("later", F.lit(False)).unionByName(accepted.withColumn("later", F.lit(True)),
+                                                                  allowMissingColumns=True)
+             .groupBy("tag", "type").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("uses")))
+    used = types.groupBy("tag").agg(F.min(F.struct("first", "type"))["type"].alias("first_type"),
+                                    F.sum("uses").alias("uses"), F.collect_list(F.struct("type", "uses")).alias("types"))
+    both = declared.select("tag", "type", "definition", F.lit(True).alias("is_declared")).join(used, "tag", "full")
+    kind = F.coalesce("type", "first_type")
+    agreeing = F.aggregate(F.filter("types", lambda own: own["type"] == kind), F.lit(0).cast("long"),
+                           lambda total, own: total + own["uses"])
+    uses = F.coalesce("uses", F.lit(0).cast("long"))
+    return (both.filter(F.col("is_declared") | F.col("tag").rlike(TAG_NAME))
+            .select("tag", kind.alias("type"), F.when(F.col("is_declared"), F.col("definition"))
+                    .otherwise(tag_fragment(kind)).alias("definition"), F.col("is_declared").isNull().alias("is_new"),
+                    uses.alias("uses"), (uses - F.coalesce(agreeing, F.lit(0).cast("long"))).alias("mismatches")))

@@ -96,8 +96,8 @@ def community_daily_release(spark: SparkSession, root: str) -> DataFrame:
 def publish_community_release(spark: SparkSession, root: str, out_root: str, today: dt.date) -> str:
     """Write the sorted release as CSV named by its first creation day and today."""
     rel = community_daily_release(spark, root)
-    first = rel.agg(F.min(F.substr("creation_timestamp", F.lit(1), F.lit(10)))).first()[0]
-    start = dt.date.fromisoformat(first) if first else today
+    day = F.try_to_date(F.substr("creation_timestamp", F.lit(1), F.lit(10)), "yyyy-MM-dd")
+    start = rel.agg(F.min(day)).first()[0] or today      # a text that isn't a date doesn't count
     return releases.write_csv_release(rel, out_root, "community_submissions", start, today)
 
 
@@ -127,11 +127,13 @@ def contributor_uuids(spark: SparkSession, root: str) -> DataFrame:
     return authors.select("author_id", ops_intake.contributor_uuid(F.col("author_id")).alias("contributor_uuid"))
 
 
+def _registered(spark: SparkSession, root: str) -> DataFrame:
+    return ops.registered_types(ops.tags(_parsed(spark, root)), _declared(spark, root))
+
+
 def _routed(spark: SparkSession, root: str, forms: DataFrame | None = None) -> DataFrame:
-    declared = _declared(spark, root)
-    registered = ops.registered_types(ops.tags(_parsed(spark, root)), declared)
     forms = forms if forms is not None else _forms(spark, root)
-    return ops_intake.routing(forms, _attachments(spark, root), declared, registered)
+    return ops_intake.routing(forms, _attachments(spark, root), _declared(spark, root), _registered(spark, root))
 
 
 def batch_routing(spark: SparkSession, root: str) -> DataFrame:
@@ -139,6 +141,37 @@ def batch_routing(spark: SparkSession, root: str) -> DataFrame:
     return _routed(spark, root).drop("payload")
 
 
+def intake_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every error of every rejected request, with its author, so that it can be corrected and sent again."""
+    return _quarantine(spark, root, intake_payloads(spark, root))
+
+
+def _quarantine(spark: SparkSession, root: str, found: DataFrame) -> DataFrame:
+    errors = ops_intake.payload_errors(found, _declared(spark, root), _registered(spark, root))
+    return _forms(spark, root).select("batch_id", "author_id").join(errors, "batch_id")
+
+
+def intake_schema_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    """The tag schema after the intake: declared tags, new ones from files and accepted requests, and how types differ."""
+    return _schema_upkeep(spark, root, _routed(spark, root))
+
+
+def _schema_upkeep(spark: SparkSession, root: str, routed: DataFrame) -> DataFrame:
+    accepted = explode_documents(routed.filter("status = 'accepted'"), ["batch_id"], "payload")
+    return ops.schema_upkeep(_declared(spark, root), ops.tags(_parsed(spark, root)), ops.tags(accepted, ["batch_id"]))
+
+
+def publish_tag_schema(schema: DataFrame, out_path: str | None = None) -> list[str]:
+    """Names of the new tags of a ``schema_upkeep`` table. It is written to ``out_path`` only if there are any.
+
+    Without ``out_path`` this only reports.
+    """
+    new = [row["tag"] for row in schema.filter("is_new").select("tag").orderBy("tag").collect()]
+    if new and out_path:
+        schema.select("tag", "type", "definition").write.mode("errorifexists").parquet(out_path)
+    return new
+
+
 def batch_file_paths(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Content-addressed file path of each accepted, stamped batch."""
     stamped = ops_intake.stamped_batches(_forms(spark, root), _routed(spark, root), now)
@@ -151,7 +184,8 @@ def submission_intake(spark: SparkSession, root: str, now: dt.datetime = DEFAULT
     """Whole intake: route every form, stamp accepted batches, land them as submission files.
 
     Accepted batches are written as JSON files at their paths under
-    ``out_root``; rejected ones go to a quarantine table with their reason.
+    ``out_root``; the errors of rejected ones go to a quarantine table. The
+    tag schema is written anew if accepted batches or files use new tags.
     """
     forms = _forms(spark, root)
     routed = _stored(_routed(spark, root, forms), "routed-batches")
@@ -162,10 +196,22 @@ def submission_intake(spark: SparkSession, root: str, now: dt.datetime = DEFAULT
     result = (stamped.select("batch_id", "path").join(rows, "batch_id")
               .select("batch_id", "path", "pos", "contributor_uuid", "contributor_name", "creation_timestamp",
                       "registration_number", "transponder_code_hex"))
-    land_batches(stamped, routed, out_root or scratch_path(spark, "intake"))
+    out_root = out_root or scratch_path(spark, "intake")
+    files.write_documents(stamped.select("path", "content").dropDuplicates(["path"]), f"{out_root}/accepted")
+    rejected = routed.filter("status = 'rejected'").select("batch_id", "payload")
+    _quarantine(spark, root, rejected).write.mode("errorifexists").parquet(f"{out_root}/quarantine")
+    publish_tag_schema(_schema_upkeep(spark, root, routed), f"{out_root}/tag_schema")
     return result
 
 
+def intake_landing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Land the accepted requests as files, and read these back as contributed submissions."""
+    out_root = out_root or scratch_path(spark, "intake-landing")
+    submission_intake(spark, root, out_root=out_root)
+    landed = read_contributed_folder(spark, f"{out_root}/accepted")
+    return landed.withColumn("path", F.expr("substr(path, instr(path, 'community/'))"))
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder once, for the several steps that read it."""
     path = scratch_path(df.sparkSession, name)
@@ -173,14 +219,6 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def land_batches(stamped: DataFrame, routed: DataFrame, out_root: str) -> list[str]:
-    """Write each accepted batch as one JSON file at its path, and the quarantine table."""
-    written = files.write_documents(stamped.select("path", "content").dropDuplicates(["path"]), f"{out_root}/accepted")
-    routed.filter(F.col("status") == "rejected").drop("payload") \
-        .write.mode("errorifexists").parquet(f"{out_root}/quarantine")
-    return written
-
-
 def read_contributed_folder(spark: SparkSession, root: str) -> DataFrame:
     """Parsed submissions of a folder of contributed ``*.json`` files (object or array each)."""
     return ops.records(ops.parse_files(files.read_documents(spark, root)))

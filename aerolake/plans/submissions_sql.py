@@ -118,9 +118,9 @@ INTAKE_PAYLOADS_SQL = f"""
         SELECT batch_id, regexp_extract_all(body, '\\[[^\\]\\n]*\\]\\((\\S+?\\.json)\\)', 1) AS l
         FROM forms) a) b),
   spans AS (
-    SELECT batch_id, {_STRIP.format(x='l[i + 1]')} AS text, i AS pos FROM (
-      SELECT batch_id, l, unnest(range(len(l))) AS i FROM (
-        SELECT batch_id, regexp_extract_all(body, '([\\[{{][\\s\\S]*?[\\]}}])', 1) AS l FROM forms) a) b),
+    SELECT batch_id, {_STRIP.format(x="regexp_extract(substr(body, i), '^[^\\]}]+[\\]}]')")} AS text, i AS pos FROM (
+      SELECT batch_id, body, unnest(range(1, length(body) + 1)) AS i FROM forms) a
+    WHERE substr(body, i, 1) IN ('[', '{{')),
   candidates AS (
     SELECT s.batch_id, 0 AS rank, s.pos, 'attachment' AS source, a.text FROM sec_links s JOIN att a ON a.url = s.url
       WHERE json_valid(a.text)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import uuid
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -127,8 +129,8 @@ def test_documents_land_at_their_paths(spark):
                                   ("community/2026-03-02/b_2.json", '{"airframe_id": "X|Y|Z"}')],
                                  "path string, content string")
     written = files.write_documents(docs, f"file:{out}/landed")
-    assert len(written) == 2
-    back = {r.path.split("/landed/")[1]: r.content.rstrip("\n") for r in
+    assert written == 2 == files.write_documents(docs, f"file:{out}/landed")      # again, as a repeated task would
+    back = {r.path.split("/landed/")[1]: r.content for r in
             files.read_documents(spark, f"file:{out}/landed").collect()}
     assert back == {r.path: r.content for r in docs.collect()}
 
@@ -140,3 +142,76 @@ def test_published_release_reads_back(spark, small, tmp_path):
     got = releases.read_text_csv(spark, path, want.columns)
     assert got.count() == want.count()
     assert got.select("contributor_uuid").exceptAll(want.select("contributor_uuid").fillna("")).count() == 0
+
+
+def test_span_after_an_opening_that_leads_nowhere(spark):
+    # Made-up request bodies.
+    bodies = {'see [x {"b": 2} ok': '{"b": 2}', "{[1] {2}": "[1]", "a ] } b": None, '[[{"c": 3} ]': '{"c": 3}', "": None}
+    forms = spark.createDataFrame(list(enumerate(bodies)), "batch_id long, body string")
+    none = spark.createDataFrame([], "url string, content string")
+    found = {r.batch_id: r.payload for r in intake.payloads(forms, none).collect()}
+    assert found == dict(enumerate(bodies.values()))
+
+
+def test_creation_times_that_are_no_dates_dont_stop_the_release(spark, small, tmp_path):
+    # Made-up submissions, one with a careless time.
+    rows = [("a.json", '{"airframe_id": "X|Y|1", "creation_timestamp": "2026-03-05T01:00:00"}'),
+            ("b.json", '{"airframe_id": "X|Y|2", "creation_timestamp": "soon"}')]
+    spark.createDataFrame(rows, "path string, content string").write.parquet(str(tmp_path / "in/submission_files.parquet"))
+    path = plans.publish_community_release(spark, str(tmp_path / "in"), str(tmp_path / "out"), dt.date(2026, 4, 1))
+    assert path.endswith("_2026-03-05_2026-04-01.csv")
+
+
+def test_quarantine_explains_every_rejection(spark, medium):
+    errors = plans.intake_quarantine(spark, medium).collect()
+    routed = {r.batch_id: r for r in plans.batch_routing(spark, medium).collect()}
+    counts = Counter((r.batch_id, r.reason) for r in errors)
+    assert counts == {(r.batch_id, r.reason): r.errors for r in routed.values() if r.status == "rejected"}
+    assert {r.reason for r in errors} == {"no_payload", "invalid"}
+
+
+def test_only_the_first_failing_check_is_explained(spark):
+    # Made-up payloads: a conflict in each of two elements, a single object with one, and one that breaks the schema too.
+    texts = ['[{"airframe_id": "a", "tags": {"seats": "9"}}, {"airframe_id": "b", "tags": {"seats": 9.5, "model": "x"}}]',
+             '{"airframe_id": "a", "tags": {"seats": true}}', '{"tags": {"seats": true}}', None,
+             '{"airframe_id": "a", "tags": {"seats": 9}}']
+    found = spark.createDataFrame(list(enumerate(texts)), "batch_id long, payload string")
+    declared = spark.createDataFrame(DECLARED, "tag string, type string, definition string")
+    registered = spark.createDataFrame([("model", "string"), ("seats", "integer")], "tag string, type string")
+    errors = intake.payload_errors(found, declared, registered).collect()
+    assert sorted(map(tuple, errors), key=repr) == [
+        (0, "tag_type", 0, "tags.seats", "tag_type", "integer", "string"),
+        (0, "tag_type", 1, "tags.seats", "tag_type", "integer", "number"),
+        (1, "tag_type", None, "tags.seats", "tag_type", "integer", "boolean"),
+        (2, "invalid", None, "", "no_identifier", None, None), (3, "no_payload", None, "", "no_payload", None, None)]
+
+
+def test_tag_schema_is_kept_up(spark, medium, tmp_path):
+    found = {r.tag: r for r in plans.intake_schema_upkeep(spark, medium).collect()}
+    accepted = [json.loads(r.payload) for r in plans.intake_payloads(spark, medium).join(
+        plans.batch_routing(spark, medium).filter("status = 'accepted'"), "batch_id").orderBy("batch_id").collect()]
+    uses = [(r.tag, r.type) for r in plans.submission_tags(spark, medium).orderBy("path", "pos").collect()]
+    uses += [(tag, TYPE_NAMES[type(value)]) for batch in accepted
+             for one in (batch if isinstance(batch, list) else [batch]) for tag, value in (one.get("tags") or {}).items()]
+    declared = {r.tag: r for r in spark.read.parquet(f"{medium}/declared_tags.parquet").collect()}
+    types = {tag: kind for tag, kind in reversed(uses) if re.fullmatch("[a-z][a-z0-9_]{0,63}", tag)}
+    types |= {tag: row.type for tag, row in declared.items()}
+    assert {tag: (row.type, row.is_new, row.uses, row.mismatches) for tag, row in found.items()} == {
+        tag: (kind, tag not in declared, sum(own == tag for own, _ in uses),
+              sum(own == tag and other != kind for own, other in uses)) for tag, kind in types.items()}
+    assert all(json.loads(row.definition)["type"] == row.type for row in found.values() if row.is_new)
+    schema = plans.intake_schema_upkeep(spark, medium)
+    new = sorted(tag for tag, row in found.items() if row.is_new)
+    assert plans.publish_tag_schema(schema) == plans.publish_tag_schema(schema, str(tmp_path / "new")) == new
+    assert spark.read.parquet(str(tmp_path / "new")).count() == len(found)
+    assert plans.publish_tag_schema(schema.filter("not is_new"), str(tmp_path / "same")) == []
+    assert not (tmp_path / "same").exists()
+
+
+def test_landed_batches_read_back(spark, small):
+    landed = plans.intake_landing(spark, small).collect()
+    sent = plans.submission_intake(spark, small).collect()
+    assert {(r.path, r.pos, r.contributor_uuid, r.registration_number) for r in landed} == {
+        (r.path, r.pos, r.contributor_uuid, r.registration_number) for r in sent}
+    assert len(landed) == len({(r.path, r.pos) for r in landed}) > 0
+    assert all(list(json.loads(r.tags_json)) == sorted(json.loads(r.tags_json)) for r in landed if r.tags_json)
