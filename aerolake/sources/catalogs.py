@@ -9,22 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.operators.fleet import CATALOG_SCHEMA, catalog_order
+from aerolake.sources.files import write_documents
 
 SCHEMA_VERSION = "1.0.0"
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 RECORD_COLUMNS = ["registration", "airline_name", "icao24", "status", "aircraft_type", "operator", "cabin",
                   "connectivity", "tracking", "metadata", "history"]
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
-
-
 def _record_type(spark: SparkSession) -> str:
     fields = spark.createDataFrame([], CATALOG_SCHEMA).select(*RECORD_COLUMNS).schema
     return fields.simpleString()[len("struct"):]
@@ -48,41 +44,36 @@ def document_frame(catalog: DataFrame, generated_at: dt.datetime) -> DataFrame:
 def write_catalog_documents(catalog: DataFrame, out_root: str, generated_at: dt.datetime) -> str:
     """Write ``{out_root}/{code}.json`` per airline; returns ``out_root``.
 
-    Spark writes one part per airline into a staging folder made by this call;
-    each part is then renamed to its airline's document name.
+    In a file name, a slash of the code is %2F and a per cent sign %25.
     """
-    spark = catalog.sparkSession
-    staging = f"{out_root.rstrip('/')}/_staging"
-    (document_frame(catalog, generated_at).repartition("airline_code")
-     .write.mode("errorifexists").option("ignoreNullFields", "false")
-     .partitionBy("airline_code").json(staging))
-    fs, root_path, jvm = _hadoop_fs(spark, out_root)
-    for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("airline_code=")):
-            continue
-        code = name.split("=", 1)[1]
-        parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
-        for part in parts:
-            fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{out_root.rstrip('/')}/{code}.json"))
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    documents = document_frame(catalog, generated_at)
+    name = F.replace(F.replace("airline_code", F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+    content = F.to_json(F.struct(*documents.columns), {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT})
+    write_documents(documents.select(F.concat(name, F.lit(".json")).alias("path"), content.alias("content")), out_root)
     return out_root
 
 
+def _decoded(name: Column) -> Column:
+    """The text with its per cent escapes resolved, or as it is where these aren't escapes."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def read_catalog_documents(spark: SparkSession, root: str) -> DataFrame:
     """All aircraft of every ``{code}.json`` document, airline code from the file name.
 
     A folder without documents yields an empty catalog, not an error.
     """
-    fs, _, jvm = _hadoop_fs(spark, root)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*.json"))
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*.json")
+    if not pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern):
+        return spark.createDataFrame([], CATALOG_SCHEMA)
     doc_schema = (f"schema_version string, generated_at string, airline_code string, airline_name string, "
                   f"aircraft_count int, aircraft array<struct{_record_type(spark)}>")
-    if not found:
-        return spark.createDataFrame([], CATALOG_SCHEMA)
-    docs = spark.read.schema(doc_schema).option("multiLine", "true").json(f"{root.rstrip('/')}/*.json")
-    code = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.json$", 1)
-    return (docs.select(code.alias("airline_code"), F.explode("aircraft").alias("a"))
+    docs = (spark.read.schema(doc_schema).option("multiLine", "true").option("timestampFormat", TIME_FORMAT)
+            .json(f"{root.rstrip('/')}/*.json"))
+    # Spark gives the file name with escapes of its own around those of the writer.
+    name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.json$", 1)
+    return (docs.select(_decoded(_decoded(name)).alias("airline_code"), F.explode("aircraft").alias("a"))
             .select(F.col("a.registration").alias("registration"), "airline_code",
                     *[F.col(f"a.{c}").alias(c) for c in RECORD_COLUMNS if c != "registration"]))
 

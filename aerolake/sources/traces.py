@@ -15,7 +15,8 @@ import json
 import zlib
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,9 +60,9 @@ _PATH_DATE = r"(\d{4})/(\d{2})/(\d{2})/"
 
 
 def path_day(path: Column) -> Column:
-    """The export day named by a trace path's YYYY/MM/DD folders; null when absent."""
+    """The export day named by a trace path's YYYY/MM/DD folders; null when absent or impossible."""
     parts = [F.regexp_extract(path, _PATH_DATE, i) for i in (1, 2, 3)]
-    return F.to_date(F.nullif(F.concat_ws("-", *parts), F.lit("--")))
+    return F.try_to_date(F.concat_ws("-", *parts), "yyyy-MM-dd")
 
 
 def strict_json(text: str) -> str:
@@ -239,3 +240,14 @@ def observations(files: DataFrame, shadow: bool = True, keep_path: bool = False)
 def write_observations(obs: DataFrame, path: str) -> None:
     """Append observations as Parquet partitioned by export day; Spark splits large days over several tasks."""
     obs.hint("rebalance", "export_day").write.mode("append").partitionBy("export_day").parquet(path)
+
+
+def read_observations(spark: SparkSession, path: str) -> DataFrame:
+    """The observation table at ``path`` with its fixed columns and ``export_day``; empty where nothing was written."""
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in [*OBSERVATION_SCHEMA, ("export_day", "date")])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

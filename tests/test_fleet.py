@@ -131,3 +131,22 @@ def test_report_renders(spark, small):
     catalog = plans.read_catalog(spark, small)
     text = plans.render_fleet_report(reports.fleet_report(catalog), reports.fleet_by_type(catalog))
     assert text.startswith("| Airline |") and "| ALL |" in text
+
+
+def test_catalog_documents_give_back_every_value(spark, small, tmp_path):
+    from aerolake.sources import catalogs
+    catalog = plans.read_catalog(spark, small)
+    # Made-up codes and times: what a file name or a text format could change.
+    codes = F.array(*map(F.lit, ["A F", "af", "AF", "å/b", "100%", "a%20b", "x+y"]))
+    at = F.pmod(F.xxhash64("registration"), F.lit(7)).cast("int")
+    odd = catalog.withColumns({
+        "registration": F.concat("airline_code", F.lit(" "), "registration"), "airline_code": F.get(codes, at),
+        "metadata": F.when(at > 0, F.struct(F.timestamp_micros(F.lit(1772323200123456)).alias("created_at"),
+                                            F.lit(None).cast("timestamp").alias("updated_at"))),
+        "history": F.when(at == 2, F.slice("history", 1, 0)).otherwise(F.col("history"))})
+    for number, table in enumerate((catalog, odd)):
+        folder = str(tmp_path / str(number))
+        catalogs.write_catalog_documents(table, folder, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc))
+        back = catalogs.read_catalog_documents(spark, folder)
+        assert back.columns == table.columns
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))

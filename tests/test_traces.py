@@ -10,10 +10,12 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from aerolake.operators import sightings as ops
 from aerolake.plans import sightings
 from aerolake.plans import traces as plans
-from aerolake.sources import archives, traces
+from aerolake.sources import archives, releases, traces
 
 
 def python_decode(root):
@@ -131,3 +133,30 @@ def test_published_sightings_read_back(spark, small, tmp_path):
     want = sightings.daily_airframes_with_day(spark, small).withColumnRenamed("export_day", "day")
     assert got.select("day", "icao", "r").exceptAll(want.select("day", "icao", "r")).count() == 0
     assert got.count() == want.count()
+
+
+def test_impossible_dates_dont_stop_the_ingest(spark):
+    # Made-up traces: the same one in a folder of a day that doesn't exist, and in a good one.
+    text = '{"icao": "abc123", "timestamp": 1772323200, "trace": [[0, 1, 2, 3, 4, 5, 6, 7, null, "x", 8, 9, 10, 11]]}'
+    files = spark.createDataFrame([(f"traces/{day}/a/{day[-2:]}.json", bytearray(gzip.compress(text.encode())))
+                                   for day in ("2026/02/31", "2026/03/01")], "path string, content binary")
+    assert sorted(str(r.export_day) for r in traces.observations(files).collect()) == ["2026-03-01", "None"]
+
+
+def test_release_straight_from_traces(spark, small, tmp_path):
+    start, end = dt.date(2026, 3, 1), dt.date(2026, 4, 1)
+    written = plans.publish_trace_release(spark, small, str(tmp_path / "all"), start, end)
+    found = plans.trace_sightings_release(spark, small)
+    back = releases.read_sighting_history(spark, written["release"], found.columns[2:])
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, found.collect()))
+    assert found.count() == found.select("icao", F.to_date("time")).distinct().count() > 0
+    # The same as from the observation table, and the same in two parts.
+    points = plans.ingest_trace_files(spark, small)
+    assert sorted(map(tuple, found.collect())) == sorted(
+        tuple(row)[:-1] for row in ops.daily_airframes(points, start, end).select(*found.columns, "export_day").collect())
+    parts = [plans.trace_sightings_release(spark, small, *days) for days in
+             ((start, dt.date(2026, 3, 9)), (dt.date(2026, 3, 9), end))]
+    assert parts[0].unionByName(parts[1]).exceptAll(found).isEmpty() and parts[0].count() + parts[1].count() == found.count()
+    empty = plans.publish_trace_release(spark, small, str(tmp_path / "none"), dt.date(2020, 1, 1), dt.date(2020, 1, 3))
+    assert releases.read_text_csv(spark, empty["release"], found.columns).isEmpty()
+    assert traces.read_observations(spark, str(tmp_path / "nowhere")).columns == [*traces.OBSERVATION_COLUMNS, "export_day"]
