@@ -14,6 +14,7 @@ joined; no such pair is common enough to fill a task.
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,8 +30,10 @@ from aerolake.llm.arrow_words import slices
 from aerolake.llm.staging import staged
 from aerolake.sources.tables import read_table
 
-FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-SLICE_TEXT = 1 << 20          # text that is tokenized at a time
+FIRST_FILE, SECOND_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+# How the first tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SLICE_TEXT = 1 << 19          # text that is tokenized at a time
 FREQUENT_PAIRS = 1 << 20      # irregular pairs whose counts are sent to all tasks, at most
 
 _SPACE_MARK = "▁"     # stands for a space inside the second vocabulary
@@ -38,42 +41,33 @@ ADDED = ["n_a", "n_b", "n_groups", "n_links", "groups"]
 _LINKS = ["same", "same_times", "pairs", "pair_times"]
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letters that a byte-level vocabulary writes for bytes: printable ones as they are, others from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 @dataclass
 class TokenizerPair:
-    """A byte-level BPE tokenizer (its JSON text) and a sentencepiece model (its bytes), loaded where they are used."""
+    """A byte-level BPE vocabulary (tokens with their ranks) and a sentencepiece model, loaded where they are used."""
 
-    first_json: str
+    first_ranks: bytes
     second_model: bytes
 
     def __getstate__(self):
-        return {"first_json": self.first_json, "second_model": self.second_model}
+        return {"first_ranks": self.first_ranks, "second_model": self.second_model}
+
+    @cached_property
+    def first_bytes(self) -> list[bytes]:
+        ranked = sorted((int(rank), base64.b64decode(word)) for word, rank in
+                        (line.split() for line in self.first_ranks.splitlines()))
+        return [word for _, word in ranked]
 
     @cached_property
     def first(self):
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(self.first_json)
-        tokenizer.encode_special_tokens = True      # their strings in a text are ordinary text
-        return tokenizer
+        from tiktoken import Encoding
+        return Encoding("first", pat_str=SPLIT, mergeable_ranks={word: i for i, word in enumerate(self.first_bytes)},
+                        special_tokens={})
 
     @cached_property
     def second(self):
         from sentencepiece import SentencePieceProcessor
         return SentencePieceProcessor(model_proto=self.second_model)
 
-    @cached_property
-    def first_bytes(self) -> list[bytes]:
-        letters = _byte_letters()
-        words = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
-        return [bytes(letters[c] for c in word) if all(c in letters for c in word) else word.encode()
-                for word in words]
-
     @cached_property
     def second_bytes(self) -> list[bytes]:
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
@@ -86,10 +80,8 @@ class TokenizerPair:
 
     @cached_property
     def same_id(self) -> np.ndarray:
-        """For each first id the least second id with the same bytes, or -1."""
-        by_bytes: dict[bytes, int] = {}
-        for i, word in enumerate(self.second_bytes):
-            by_bytes.setdefault(word, i)
+        """For each first id the last second id with the same bytes, or -1: single bytes have earlier ids of their own."""
+        by_bytes = {word: i for i, word in enumerate(self.second_bytes)}
         return np.array([by_bytes.get(word, -1) for word in self.first_bytes], np.int64)
 
     @cached_property
@@ -101,8 +93,7 @@ class TokenizerPair:
 
     def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of both for each text with a space before it; none where either doesn't give its bytes back."""
-        ones = [found.ids for found in self.first.encode_batch_fast([f" {text or ''}" for text in texts],
-                                                                    add_special_tokens=False)]
+        ones = [self.first.encode_ordinary(f" {text or ''}") for text in texts]
         others = self.second.encode([text or "" for text in texts], num_threads=1)
         for i, text in enumerate(texts):
             if text:
@@ -275,7 +266,7 @@ def with_link_counts(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
 
 def load_tokenizers(folder: str) -> TokenizerPair:
     """The two tokenizers of a folder that the Spark driver can read; they are sent along with the tasks."""
-    with open(os.path.join(folder, FIRST_FILE), encoding="utf-8") as first, \
+    with open(os.path.join(folder, FIRST_FILE), "rb") as first, \
             open(os.path.join(folder, SECOND_FILE), "rb") as second:
         return TokenizerPair(first.read(), second.read())
 
