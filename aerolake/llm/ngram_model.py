@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.arrow_words import mix, slices, word_fingerprints
-from aerolake.llm.staging import staged
+from aerolake.llm.staging import free_name, staged
 from aerolake.sources.tables import read_table
 
 BITS = 8                      # of the filter per level of an n-gram
 PROBES = 4                    # bits that an entry sets
 PART_BYTES = 512 << 20
-SLICE_TEXT = 16 << 20         # text whose n-grams are counted together before they are sent on
+SLICE_TEXT = 8 << 20          # text whose n-grams are counted together before they are sent on
 PAIR_BYTES = 6                # of a word pair's fingerprint while it travels
 PAIR_SHARE = 0.2              # weight of word pairs in a probability; single words have the rest
 ADDED = 0.1                   # to every word count
@@ -182,12 +183,14 @@ def count_tables(training: DataFrame, text: str = "text") -> DataFrame:
                 ("pairs", pa.bool_()), ("home", pa.int32()), ("once", pa.binary()), ("more", pa.binary()),
                 ("times", pa.binary())]))
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: dict[tuple[bool, int], list[tuple[bytes, bytes, bytes]]] = {}
+    def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for is_pair, home, *data in zip(*(column.to_pylist() for column in batch.columns)):
-                met.setdefault((is_pair, home), []).append(data)
-        for (is_pair, home), blocks in met.items():
+            for row in zip(*batch.columns):
+                yield tuple(value.as_py() for value in row)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (is_pair, home), blocks in groupby(stored(batches), key=lambda row: row[:2]):
+            blocks = [block[2:] for block in blocks]
             size = PAIR_BYTES if is_pair else 8
             once = [_unpack(block[0], size) for block in blocks]
             grams = np.concatenate([*once, *(_unpack(block[1], size) for block in blocks)])
@@ -206,7 +209,7 @@ def count_tables(training: DataFrame, text: str = "text") -> DataFrame:
                            ("distinct", pa.int64())]))
 
     sent = training.select(text).mapInArrow(gather, "pairs boolean, home int, once binary, more binary, times binary")
-    return (sent.repartition(partitions, "pairs", "home")
+    return (sent.repartition(partitions, "pairs", "home").sortWithinPartitions("pairs", "home")
             .mapInArrow(merge, "pairs boolean, home int, grams binary, counts binary, bits binary, "
                                "tokens long, distinct long")
             .withColumn("homes", F.lit(homes)))
@@ -258,16 +261,17 @@ def with_scores(docs: DataFrame, training: Column, text: str = "text", carry: li
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     wanted = [c for c in (docs.columns if carry is None else carry) if c not in added]
     tables = staged(count_tables(docs.filter(training).select(text), text), "ngram-counts")
-    sums = ["n_tokens", "n_known", "known_logs", "score"]
+    known_logs = free_name(docs, "known_logs")
+    sums = ["n_tokens", "n_known", known_logs, "score"]
     found = docs.select(*dict.fromkeys([*wanted, text]), F.lit(0).cast("long").alias("n_tokens"),
-                        F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("known_logs"),
+                        F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias(known_logs),
                         F.lit(0.0).alias("score"))
     for part, more in model_parts(tables):
         model = docs.sparkSession.sparkContext.broadcast(part)
         kept = list(dict.fromkeys([*wanted, text])) if more else wanted
 
         def rows(batches: Iterator[pa.RecordBatch], model=model, kept=kept) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, text, SLICE_TEXT):
+            for batch in slices(batches, text):
                 tokens, *more_sums = model.value.add_to(batch.column(text))
                 before = [batch.column(name).to_numpy() for name in sums[1:]]
                 yield pa.RecordBatch.from_arrays(
@@ -279,7 +283,7 @@ def with_scores(docs: DataFrame, training: Column, text: str = "text", carry: li
             found = staged(found, "partial-scores")
         tokens, distinct = part.tokens, part.distinct
     unknown = F.col("n_tokens") - F.col("n_known")
-    base = (F.col("known_logs") + unknown * F.log10(F.lit(ADDED))
+    base = (F.col(known_logs) + unknown * F.log10(F.lit(ADDED))
             - F.col("n_tokens") * F.log10(F.lit(tokens + ADDED * (distinct + 1))))
     return found.select(*wanted, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                         base.alias("base_score"), "score")
