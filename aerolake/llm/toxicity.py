@@ -152,21 +152,25 @@ def train(texts: pa.Array, labels: np.ndarray, present: np.ndarray | None = None
     return model
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
+        key: str = "doc_id") -> ToxicityModel:
     """A model from at most ``TRAINING_ROWS`` labelled texts of either kind, weighted by how many there are in all.
 
-    Where there are more, those with the smallest hash of their key are used.
+    ``labels`` has ``key`` and ``label``, which is 0 or 1; other labels and
+    ids without a document don't count. Where there are more texts of a kind,
+    those with the smallest hash of their key are used. They are chosen and
+    counted by id alone, so only the chosen texts are read.
     """
+    known = labels.select(key, F.col(label).cast("int").alias("label")).filter(F.col("label").isin(0, 1))
+    known = staged(known.join(docs.select(key), key), "labelled-ids")
+    present = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     order = F.xxhash64(F.lit("training"), F.col(key))
-    found = [labelled.filter(F.col(label) == kind).orderBy(order, key).limit(TRAINING_ROWS)
-             .select(text, F.col(label).cast("int")).toArrow() for kind in (0, 1)]
-    rows = pa.concat_tables(found)
-    present = np.array([table.num_rows for table in found])
-    if present.max() == TRAINING_ROWS:
-        counts = {int(row[label]): row["count"] for row in
-                  labelled.filter(F.col(label).isNotNull()).groupBy(label).count().collect()}
-        present = np.array([counts.get(kind, 0) for kind in (0, 1)])
-    return train(rows.column(0), rows.column(1).to_numpy().astype(np.int64), present)
+    zero, one = (known.filter(F.col("label") == kind).dropDuplicates([key]).orderBy(order, key).limit(TRAINING_ROWS)
+                 for kind in (0, 1))
+    chosen = docs.select(key, F.col(text).alias("text")).join(F.broadcast(zero.unionByName(one)), key)
+    rows = chosen.toArrow().sort_by([(key, "ascending"), ("label", "ascending")])
+    return train(rows.column("text"), rows.column("label").to_numpy().astype(np.int64),
+                 np.array([present.get(kind, 0) for kind in (0, 1)]))
 
 
 def language_thresholds(clean: DataFrame, language: str = "lang") -> dict[str | None, float]:
@@ -204,7 +208,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
     labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).filter("toxic is not null").distinct()
     training = labels.filter(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
-    model = fit(docs.join(training, "doc_id"))
+    model = fit(docs, training)
     scored = staged(with_toxicity(docs, model, carry=["doc_id", "lang"]), "toxicity-scores")
     thresholds = language_thresholds(scored.join(training.filter("toxic = 0"), "doc_id"))
     by_language = F.coalesce(*(F.when(F.col("lang").eqNullSafe(F.lit(name)), F.lit(value))
