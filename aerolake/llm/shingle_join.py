@@ -31,11 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.arrow_words import mix, slices, word_fingerprints
-from aerolake.llm.staging import staged
+from aerolake.llm.staging import free_name, staged
 from aerolake.operators.identity import connected_components
 from aerolake.sources.tables import read_table
 
-FINGERPRINT_BYTES = 5     # of a shingle within a stored set
 SMALL_DIFFERENCE = 40     # up to this k, parts are cut into subsets and empty parts are cut anew
 CENTRES = (1, 4)          # members of a signature that all others are compared with, by round
 BLOCK = 500               # members of a signature that are compared with each other at a time
@@ -172,7 +171,7 @@ def shared_signatures(docs: DataFrame, text: str, width: int, percent: int) -> D
     schema = pa.schema([("home", pa.int32()), ("signatures", pa.binary()), ("owners", pa.binary())])
 
     def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, 4 * (4 << 20)):
+        for batch in slices(batches, text):
             sets = {set_class(s): s for s in shingle_sets(batch.column(text), width) if len(s)}
             found, place = signatures(list(sets.values()), percent)
             pairs, first, company = shared(found, np.array(list(sets), np.int64).view(np.uint64)[place])
@@ -186,22 +185,28 @@ def shared_signatures(docs: DataFrame, text: str, width: int, percent: int) -> D
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Signatures sent by several tasks; those noted within a task pass as they are."""
-        sent: list[np.ndarray] = []
+        """Signatures sent by several tasks, home after home; those noted within a task pass as they are."""
+        now, sent = None, []
         for batch in batches:
-            for home, signature, owner in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                pairs = np.stack([np.frombuffer(signature, np.uint64), np.frombuffer(owner, np.uint64)])
-                if home is None:
+            for home, signature, owner in zip(*(batch.column(name) for name in schema.names)):
+                pairs = np.stack([np.frombuffer(c.as_buffer(), np.uint64) for c in (signature, owner)])
+                if home.as_py() is None:
                     yield _pair_batch(pairs)
-                else:
-                    sent.append(pairs)
+                    continue
+                if home.as_py() != now:
+                    yield from met(sent)
+                    now, sent = home.as_py(), []
+                sent.append(pairs)
+        yield from met(sent)
+
+    def met(sent: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         if sent:
             pairs, _, company = shared(*np.concatenate(sent, axis=1))
             yield _pair_batch(pairs[:, company])
 
     blocks = docs.select(text).mapInArrow(by_task, "home int, signatures binary, owners binary")
     spread = F.coalesce("home", F.hash("signatures"))
-    return (blocks.withColumn("task", spread).repartition(partitions, "task").drop("task")
+    return (blocks.withColumn("task", spread).repartition(partitions, "task").drop("task").sortWithinPartitions("home")
             .mapInArrow(meet, "signature long, shingle_class long").distinct())
 
 
@@ -211,31 +216,24 @@ def _pair_batch(pairs: np.ndarray) -> pa.RecordBatch:
 
 
 def _stored_sets(docs: DataFrame, text: str, width: int) -> DataFrame:
-    """(shingle_class, shingles) of each row with words: the set as sorted fixed-width fingerprints."""
+    """(shingle_class, shingles) of each row with words: the set as sorted fingerprints of 8 bytes."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             sets = {set_class(s): s for s in shingle_sets(batch.column(text), width) if len(s)}
-            short = [np.ascontiguousarray((s >> np.uint64(64 - 8 * FINGERPRINT_BYTES))[:, None]
-                                          .view(np.uint8)[:, :FINGERPRINT_BYTES]).tobytes() for s in sets.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array(short, pa.binary())],
-                                             names=["shingle_class", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(sets), pa.int64()), pa.array([s.tobytes() for s in sets.values()], pa.binary())],
+                names=["shingle_class", "shingles"])
 
     return docs.select(text).mapInArrow(rows, "shingle_class long, shingles binary")
 
 
-def _read_set(stored: bytes) -> np.ndarray:
-    wide = np.zeros((len(stored) // FINGERPRINT_BYTES, 8), np.uint8)
-    wide[:, :FINGERPRINT_BYTES] = np.frombuffer(stored, np.uint8).reshape(-1, FINGERPRINT_BYTES)
-    return wide.view(np.uint64)[:, 0]
-
-
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs of classes whose sets are similar enough."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for one, other in zip(batch.column("one"), batch.column("other")):
-                one, other = _read_set(one.as_py()), _read_set(other.as_py())
+                one, other = (np.frombuffer(c.as_buffer(), np.uint64) for c in (one, other))
                 both = np.concatenate([one, other])
                 both.sort(kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
@@ -311,7 +309,7 @@ def _links_of_mixed(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
     def compare(table: pa.Table) -> pa.Table:
         names = table.column("shingle_class").to_numpy()
-        one, other = _links_within([_read_set(stored.as_py()) for stored in table.column("shingles")], percent)
+        one, other = _links_within([np.frombuffer(stored.as_buffer(), np.uint64) for stored in table.column("shingles")], percent)
         return pa.table({"a": names[one], "b": names[other]})
 
     return (spread.join(sets, "shingle_class").groupBy("meeting").applyInArrow(compare, "a long, b long").distinct())
@@ -358,19 +356,19 @@ def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Rows without words are nobody's copies, and all stay.
     """
-    marked = docs.withColumn("_text", F.xxhash64(text))
-    rows = (with_groups(marked, key, text, width, percent, extra=("_text",)).filter("group_class is not null")
-            .select("group_class", F.struct(key, "_text").alias("_row")))
-    first = rows.groupBy("group_class").agg(F.min("_row").alias("_row"))
-    chosen = staged(rows.join(first, ["group_class", "_row"]).groupBy("group_class", "_row")
-                    .agg(F.count(F.lit(1)).alias("_rows")).select(F.col(f"_row.{key}").alias("_key"),
-                                                                  F.col("_row._text").alias("_text"), "_rows"), "first-copies")
+    mark = free_name(docs, "text_hash")
+    marked = docs.withColumn(mark, F.xxhash64(text))
+    rows = (with_groups(marked, key, text, width, percent, extra=(mark,)).filter("group_class is not null")
+            .select("group_class", F.struct(F.col(key).alias("key"), F.col(mark).alias("text")).alias("copy")))
+    first = rows.groupBy("group_class").agg(F.min("copy").alias("copy"))
+    chosen = staged(rows.join(first, ["group_class", "copy"]).groupBy("group_class", "copy")
+                    .agg(F.count(F.lit(1)).alias("times")).select("copy", "times"), "first-copies")
     has_words = F.rlike(text, F.lit(r"[^\x20\x09-\x0D]"))
-    kept = marked.filter(has_words).join(chosen, marked[key].eqNullSafe(chosen["_key"])
-                                         & (marked["_text"] == chosen["_text"]))
+    kept = marked.filter(has_words).join(chosen, marked[key].eqNullSafe(chosen["copy.key"])
+                                         & (marked[mark] == chosen["copy.text"]))
     own = [marked[c] for c in docs.columns]
-    single = kept.filter("_rows = 1").select(*own)
-    repeated = kept.filter("_rows > 1").select(*own).dropDuplicates([key, text])
+    single = kept.filter(chosen["times"] == 1).select(*own)
+    repeated = kept.filter(chosen["times"] > 1).select(*own).dropDuplicates([key, text])
     return single.unionByName(repeated).unionByName(docs.filter(~F.coalesce(has_words, F.lit(False))))
 
 
