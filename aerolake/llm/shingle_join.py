@@ -38,6 +38,7 @@ from aerolake.sources.tables import read_table
 SMALL_DIFFERENCE = 40     # up to this k, parts are cut into subsets and empty parts are cut anew
 CENTRES = (1, 4)          # members of a signature that all others are compared with, by round
 BLOCK = 500               # members of a signature that are compared with each other at a time
+PARITY_WORDS = 32         # 64-bit words of a set's summary, by which most pairs are ruled out
 
 _SPREAD = np.uint64(0x632BE59BD9B4E019)
 
@@ -216,15 +217,35 @@ def _pair_batch(pairs: np.ndarray) -> pa.RecordBatch:
 
 
 def _stored_sets(docs: DataFrame, text: str, width: int) -> DataFrame:
-    """(shingle_class, shingles) of each row with words: the set as sorted fingerprints of 8 bytes."""
+    """(shingle_class, n_shingles, parities, shingles) of each row with words, the set as sorted fingerprints of 8 bytes."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             sets = {set_class(s): s for s in shingle_sets(batch.column(text), width) if len(s)}
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(sets), pa.int64()), pa.array([s.tobytes() for s in sets.values()], pa.binary())],
-                names=["shingle_class", "shingles"])
+                [pa.array(list(sets), pa.int64()), pa.array([len(s) for s in sets.values()], pa.int64()),
+                 pa.array([parities(s) for s in sets.values()], pa.list_(pa.int64())),
+                 pa.array([s.tobytes() for s in sets.values()], pa.binary())],
+                names=["shingle_class", "n_shingles", "parities", "shingles"])
 
-    return docs.select(text).mapInArrow(rows, "shingle_class long, shingles binary")
+    return docs.select(text).mapInArrow(
+        rows, "shingle_class long, n_shingles long, parities array<long>, shingles binary")
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``64 * PARITY_WORDS`` slots, whether an odd number of shingles falls into it, as bits of integers."""
+    slots = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits(slots & 1).view(np.int64)
+
+
+def possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their sets' parities don't rule out: each slot that differs takes a shingle that only one has."""
+    known = ["n_shingles", "parities"]
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("shingle_class").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in known)), side)
+    differing = F.aggregate(F.zip_with("a_parities", "b_parities", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                            F.lit(0).cast("long"), lambda total, bits: total + bits)
+    apart = F.greatest(differing, F.abs(F.col("a_n_shingles") - F.col("b_n_shingles")))
+    return pairs.filter((100 + percent) * apart <= (100 - percent) * (F.col("a_n_shingles") + F.col("b_n_shingles"))).select("a", "b")
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -242,9 +263,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     one = sets.select(F.col("shingle_class").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("shingle_class").alias("b"), F.col("shingles").alias("other"))
-    similar_size = ((100 * F.length("one") >= percent * F.length("other"))
-                    & (100 * F.length("other") >= percent * F.length("one")))
-    return (pairs.join(one, "a").join(other, "b").filter(similar_size)
+    return (possible_pairs(pairs, sets, percent).join(one, "a").join(other, "b")
             .select("a", "b", "one", "other").mapInArrow(keep, "a long, b long"))
 
 
@@ -298,21 +317,39 @@ def _links_of_mixed(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     """All links among the members of each signature, as a few that connect the same sets.
 
     Members meet in blocks of bounded size: a signature with more of them is
-    cut into blocks, and each pair of blocks is compared on its own.
+    cut into blocks, and each pair of blocks is compared on its own. First
+    only the sets' summaries meet; whole sets follow where a member may link
+    to another cluster.
     """
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     mine = F.pmod(F.xxhash64(F.lit("block"), "shingle_class"), F.col("blocks")).cast("int")
     spread = (members.withColumn("blocks", blocks).withColumn("mine", mine)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("shingle_class", F.struct("signature", F.least("mine", "other").alias("low"),
+              .select("shingle_class", "cluster", F.struct("signature", F.least("mine", "other").alias("low"),
                                                 F.greatest("mine", "other").alias("high")).alias("meeting")))
 
+    def choose(table: pa.Table) -> pa.Table:
+        sizes, clusters = (table.column(c).to_numpy() for c in ("n_shingles", "cluster"))
+        bits = table.column("parities").combine_chunks().flatten().to_numpy().reshape(len(sizes), -1)
+        apart = np.abs(sizes[:, None] - sizes)
+        differing = np.zeros_like(apart)
+        for word in bits.T:
+            differing += np.bitwise_count((word[:, None] ^ word).view(np.uint64))
+        possible = (100 + percent) * np.maximum(apart, differing) <= (100 - percent) * (sizes[:, None] + sizes)
+        return table.select(["shingle_class", "meeting"]).filter(
+            pa.array((possible & (clusters[:, None] != clusters)).any(axis=1)))
+
     def compare(table: pa.Table) -> pa.Table:
         names = table.column("shingle_class").to_numpy()
-        one, other = _links_within([np.frombuffer(stored.as_buffer(), np.uint64) for stored in table.column("shingles")], percent)
+        one, other = _links_within([np.frombuffer(stored.as_buffer(), np.uint64) for stored in table.column("shingles")],
+                                   percent)
         return pa.table({"a": names[one], "b": names[other]})
 
-    return (spread.join(sets, "shingle_class").groupBy("meeting").applyInArrow(compare, "a long, b long").distinct())
+    summaries = sets.select("shingle_class", "n_shingles", "parities")
+    chosen = (spread.join(summaries, "shingle_class").groupBy("meeting")
+              .applyInArrow(choose, spread.select("shingle_class", "meeting").schema))
+    return (chosen.join(sets.select("shingle_class", "shingles"), "shingle_class").groupBy("meeting")
+            .applyInArrow(compare, "a long, b long").distinct())
 
 
 def class_clusters(docs: DataFrame, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
