@@ -38,6 +38,7 @@ from aerolake.sources.tables import read_table
 SMALL_DIFFERENCE = 40     # up to this k, parts are cut into subsets and empty parts are cut anew
 CENTRES = (1, 4)          # members of a signature that all others are compared with, by round
 BLOCK = 500               # members of a signature that are compared with each other at a time
+TABLE_CELLS = 1 << 22      # of members by shared shingles that are filled at a time
 PARITY_WORDS = 32         # 64-bit words of a set's summary, by which most pairs are ruled out
 
 _SPREAD = np.uint64(0x632BE59BD9B4E019)
@@ -295,11 +296,16 @@ def _links_within(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
     """A link from each set to the first one of its connected group, where that is another."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = times[shingle] > 1
-    column = np.cumsum(times > 1) - 1
-    holds = np.zeros((len(sets), int((times > 1).sum())), np.float32)
-    holds[owner[shared], column[shingle[shared]]] = 1
-    common = holds @ holds.T
+    order = np.argsort(shingle, kind="stable")
+    order = order[times[shingle[order]] > 1]
+    owner, column = owner[order], (np.cumsum(times > 1) - 1)[shingle[order]]
+    common, columns = np.zeros((len(sets), len(sets)), np.float32), int((times > 1).sum())
+    width = max(1, min(columns, TABLE_CELLS // len(sets)))
+    for first in range(0, columns, width):      # some shared shingles at a time, for long texts
+        own = slice(*np.searchsorted(column, [first, first + width]))
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[own], column[own] - first] = 1
+        common += holds @ holds.T
     sizes = np.array([len(s) for s in sets], np.float32)
     linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
     np.fill_diagonal(linked, True)
@@ -355,7 +361,8 @@ def _links_of_mixed(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
 def class_clusters(docs: DataFrame, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """(shingle_class, cluster) of the classes that link to another one."""
     members = staged(shared_signatures(docs, text, width, percent), "signatures")
-    wanted = members.select("shingle_class").distinct()
+    # Stored, it has a known size: where Spark can broadcast it, the sets that nobody asks for aren't shuffled.
+    wanted = staged(members.select("shingle_class").distinct(), "candidate-classes")
     sets = staged(_stored_sets(docs, text, width).join(wanted, "shingle_class", "left_semi")
                   .dropDuplicates(["shingle_class"]), "shingle-sets")
     open_members, links = members.withColumn("cluster", F.col("shingle_class")), None
