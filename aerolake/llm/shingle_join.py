@@ -27,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.arrow_words import mix, slices, word_fingerprints
@@ -39,7 +39,7 @@ SMALL_DIFFERENCE = 40     # up to this k, parts are cut into subsets and empty p
 CENTRES = (1, 4)          # members of a signature that all others are compared with, by round
 BLOCK = 500               # members of a signature that are compared with each other at a time
 TABLE_CELLS = 1 << 22      # of members by shared shingles that are filled at a time
-PARITY_WORDS = 32         # 64-bit words of a set's summary, by which most pairs are ruled out
+LEAST_SLOTS = 256         # of a set's summary, by which most pairs are ruled out
 
 _SPREAD = np.uint64(0x632BE59BD9B4E019)
 
@@ -233,20 +233,34 @@ def _stored_sets(docs: DataFrame, text: str, width: int) -> DataFrame:
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
-    """For each of ``64 * PARITY_WORDS`` slots, whether an odd number of shingles falls into it, as bits of integers."""
-    slots = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
-    return np.packbits(slots & 1).view(np.int64)
+    """For each of some slots, whether an odd number of shingles falls into it, as bits of 64-bit integers.
+
+    There are about as many slots as shingles, always a power of two, so that
+    the halves of a longer summary fold into a shorter one.
+    """
+    size = max(LEAST_SLOTS, 1 << (len(shingles) - 1).bit_length())
+    slots = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits((slots & 1).astype(np.uint8)).view(np.int64)
+
+
+def _folded(bits: Column, size: Column) -> Column:
+    halves = F.zip_with(F.slice(bits, F.lit(1), size), F.slice(bits, size + 1, size), lambda a, b: a.bitwiseXOR(b))
+    return F.when(F.size(bits) > size, halves).otherwise(bits)
 
 
 def possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that their sets' parities don't rule out: each slot that differs takes a shingle that only one has."""
-    known = ["n_shingles", "parities"]
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("shingle_class").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in known)), side)
-    differing = F.aggregate(F.zip_with("a_parities", "b_parities", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
-                            F.lit(0).cast("long"), lambda total, bits: total + bits)
-    apart = F.greatest(differing, F.abs(F.col("a_n_shingles") - F.col("b_n_shingles")))
-    return pairs.filter((100 + percent) * apart <= (100 - percent) * (F.col("a_n_shingles") + F.col("b_n_shingles"))).select("a", "b")
+        pairs = pairs.join(sets.select(F.col("shingle_class").alias(side), F.col("n_shingles").alias(f"size_{side}"),
+                                       F.col("parities").alias(f"bits_{side}")), side)
+    # One fold is enough for sets of similar size; without a count only the sizes decide.
+    shorter, longer = (pick(F.size("bits_a"), F.size("bits_b")) for pick in (F.least, F.greatest))
+    bits = F.zip_with(_folded(F.col("bits_a"), shorter), _folded(F.col("bits_b"), shorter),
+                      lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differing = F.when(longer <= 2 * shorter, F.aggregate(bits, F.lit(0).cast("long"), lambda total, one: total + one))
+    apart = F.greatest(differing, F.abs(F.col("size_a") - F.col("size_b")))
+    both = F.col("size_a") + F.col("size_b")
+    return pairs.filter((100 + percent) * apart <= (100 - percent) * both).select("a", "b")
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -336,7 +350,9 @@ def _links_of_mixed(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
     def choose(table: pa.Table) -> pa.Table:
         sizes, clusters = (table.column(c).to_numpy() for c in ("n_shingles", "cluster"))
-        bits = table.column("parities").combine_chunks().flatten().to_numpy().reshape(len(sizes), -1)
+        bits = [stored.values.to_numpy() for stored in table.column("parities")]
+        shortest = min(map(len, bits))      # members of a signature are of similar size
+        bits = np.stack([np.bitwise_xor.reduce(own.reshape(-1, shortest)) for own in bits])
         apart = np.abs(sizes[:, None] - sizes)
         differing = np.zeros_like(apart)
         for word in bits.T:
