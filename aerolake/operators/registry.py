@@ -200,3 +200,30 @@ def enrich_registry(master: DataFrame, models: DataFrame, engines: DataFrame,
     engine = engines.select(*engine_key, F.struct(*[c for c in engines.columns if c not in engine_key])
                             .alias("engine"))
     return master.join(aircraft, on=model_key, how="left").join(engine, on=engine_key, how="left")
+
+
+def ownership_periods(snapshots: DataFrame) -> DataFrame:
+    """Runs of successive snapshot days on which a registration is listed with the same owner, and how each ended.
+
+    ``ended_by`` is 'transfer' if the next snapshot day lists another owner,
+    'removed' if it doesn't list the registration, and null if the run reaches
+    the last snapshot day. Null, blank and 'None' owners count as ''. If a day
+    lists several owners, the least one with a name counts.
+
+    The distinct days, a few per week at most, are numbered by what follows
+    them. The window per registration has one row for each of its days.
+    """
+    days = snapshots.select("download_date").distinct().select(
+        "download_date", F.lead("download_date").over(Window.orderBy("download_date")).alias("next_day"))
+    name = F.nullif(_cell(rf.strip_text(F.col("registrant.name"))), F.lit(""))
+    listed = (snapshots.groupBy("registration_number", "download_date").agg(F.coalesce(F.min(name), F.lit("")).alias("owner"))
+              .join(days, "download_date"))
+    order = Window.partitionBy("registration_number").orderBy("download_date")
+    goes_on = ((F.lag("owner").over(order) == F.col("owner"))
+               & (F.lag("next_day").over(order) == F.col("download_date")))
+    ending = F.when(F.lead("download_date").over(order) == F.col("next_day"), F.lit("transfer")).when(
+        F.col("next_day").isNotNull(), F.lit("removed"))
+    runs = listed.select("*", F.when(goes_on, 0).otherwise(1).alias("starts"), ending.alias("ending"))
+    return (runs.withColumn("run", F.sum("starts").over(order)).groupBy("registration_number", "owner", "run")
+            .agg(F.min("download_date").alias("from_date"), F.max("download_date").alias("to_date"),
+                 F.max_by("ending", "download_date").alias("ended_by")).drop("run"))

@@ -7,8 +7,11 @@ facts, so checks, registries and reports are joins and aggregates.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from aerolake.functions.json_text import ALLOWED_KEYS, SUBMISSION_FIELDS, explode_documents
 
@@ -216,3 +219,44 @@ def schema_upkeep(declared: DataFrame, landed: DataFrame, accepted: DataFrame) -
             .select("tag", kind.alias("type"), F.when(F.col("is_declared"), F.col("definition"))
                     .otherwise(tag_fragment(kind)).alias("definition"), F.col("is_declared").isNull().alias("is_new"),
                     uses.alias("uses"), (uses - F.coalesce(agreeing, F.lit(0).cast("long"))).alias("mismatches")))
+
+
+def tags_as_of(parsed: DataFrame, day: dt.date) -> DataFrame:
+    """Per aircraft and tag, the latest value among the submissions valid on ``day``, and how many of them give it.
+
+    A submission without a start or end date is valid without that limit.
+    The latest is the one with the greatest creation time, then path and
+    position. Submissions that name no aircraft are left out.
+    """
+    day = day.isoformat()
+    start, end = [F.coalesce(c, F.lit("")) for c in ("start_date", "end_date")]
+    valid = parsed.filter((F.col("status") == "ok") & F.col("is_object") & (F.col("tags_type") == "object")
+                          & (start <= day) & ((end == "") | (end >= day)))
+    claims = (valid.select(group_key(valid).alias("group_key"), F.struct("creation_timestamp", "path", "pos").alias("made"),
+                           F.inline("tags")).filter(F.col("group_key") != "_unknown"))
+    return (claims.groupBy("group_key", "tag")
+            .agg(F.max_by(F.struct("type", "value_json"), "made").alias("latest"), F.count(F.lit(1)).alias("claims"))
+            .select("group_key", "tag", "latest.type", "latest.value_json", "claims"))
+
+
+def contributors(parsed: DataFrame) -> DataFrame:
+    """Contributors by their number of submissions, with the aircraft and tags these cover; equals share a rank.
+
+    Submissions without a contributor count together as 'unknown'. Ranks come
+    from the number of contributors for each number of submissions, a short
+    table, so that the contributors themselves need no common order.
+    """
+    subs = parsed.filter((F.col("status") == "ok") & F.col("is_object"))
+    named = F.when(F.trim("contributor_name") != "", F.struct("creation_timestamp", "path", "pos", "contributor_name"))
+    tag_count = F.when(F.col("tags_type") == "object", F.size("tags")).otherwise(0)
+    per_aircraft = subs.groupBy(F.coalesce("contributor_uuid", F.lit("unknown")).alias("contributor_uuid"),
+                                group_key(subs).alias("group_key")).agg(
+        F.count(F.lit(1)).alias("submissions"), F.sum(tag_count).alias("tags"), F.max(named).alias("named"))
+    totals = per_aircraft.groupBy("contributor_uuid").agg(
+        F.max("named")["contributor_name"].alias("contributor_name"), F.sum("submissions").alias("submissions"),
+        F.count_if(F.col("group_key") != "_unknown").alias("aircraft"), F.sum("tags").alias("tags"))
+    above = Window.orderBy(F.desc("submissions")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = totals.groupBy("submissions").agg(F.count(F.lit(1)).alias("equals")).select(
+        "submissions", (F.coalesce(F.sum("equals").over(above), F.lit(0)) + 1).alias("rank"))
+    return totals.join(ranks, "submissions").select("contributor_uuid", "contributor_name", "submissions", "aircraft",
+                                                    "tags", "rank")

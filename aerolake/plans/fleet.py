@@ -276,3 +276,9 @@ def publish_fleet_report(spark: SparkSession, root: str, out_path: str) -> str:
     text = render_fleet_report(reports.fleet_report(catalog), reports.fleet_by_type(catalog))
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(out_path)
     return text
+
+
+def fleet_wifi_rollout(spark: SparkSession, root: str) -> DataFrame:
+    """Each airline's WiFi tiers after every landed day, and aircraft newly upgraded to high speed."""
+    days = read_table(spark, root, "flight_pages", ["fetch_date"]).distinct()
+    return reports.wifi_rollout(read_catalog(spark, root), _observed(spark, root), days)

@@ -315,3 +315,24 @@ FLEET_REPORT_SQL = f"""
   FROM wifi w LEFT JOIN types t ON t.airline_code = w.airline_code
   LEFT JOIN configs c ON c.airline_code = w.airline_code
 """
+
+FLEET_WIFI_ROLLOUT_SQL = f"""
+  WITH days AS (SELECT DISTINCT fetch_date FROM flight_pages),
+  states AS (
+    SELECT airline_code, registration, DATE '0001-01-01' AS since, connectivity.wifi AS wifi FROM fleet_catalog
+    UNION ALL
+    SELECT t.airline, t.registration, t.fetch_date, t.wifi
+    FROM ({CONNECTIVITY_TIERS_SQL}) t
+    LEFT JOIN fleet_catalog c ON c.airline_code = t.airline AND c.registration = t.registration
+    WHERE c.tracking.last_seen IS NULL OR t.fetch_date > c.tracking.last_seen),
+  fleet AS (
+    SELECT d.fetch_date, s.airline_code, s.registration, arg_max({{'wifi': s.wifi}}, s.since).wifi AS wifi,
+           arg_max({{'wifi': s.wifi}}, s.since) FILTER (WHERE s.since < d.fetch_date) AS before
+    FROM days d JOIN states s ON s.since <= d.fetch_date GROUP BY d.fetch_date, s.airline_code, s.registration)
+  SELECT airline_code, fetch_date, count(*) AS aircraft, count(*) FILTER (WHERE wifi = 'low-speed') AS low_speed,
+         count(*) FILTER (WHERE wifi = 'high-speed') AS high_speed,
+         {_PCT.format(c="count(*) FILTER (WHERE wifi = 'high-speed')", t="count(*)")} AS high_speed_pct,
+         count(*) FILTER (WHERE wifi = 'high-speed' AND before IS NOT NULL
+                          AND before.wifi IS DISTINCT FROM 'high-speed') AS upgraded
+  FROM fleet GROUP BY airline_code, fetch_date
+"""

@@ -224,3 +224,9 @@ def registry_current_records(spark: SparkSession, root: str) -> DataFrame:
     cols = versions.columns
     newest = F.max(F.struct(*[F.col(c) for c in cols])).alias("_v")
     return versions.groupBy("registration_number").agg(newest).select(*[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
+def registry_ownership_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Who owned each registration when, with the transfers and removals between the snapshots."""
+    return ops.ownership_periods(read_table(spark, root, "registry_snapshots",
+                                            ["download_date", "registration_number", "registrant"]))

@@ -49,3 +49,25 @@ ALIGN_SNAPSHOT_COLUMNS_SQL = f"""
 """
 
 REGISTRY_HISTORY_ROUNDTRIP_SQL = "SELECT * FROM registry_history"
+
+REGISTRY_OWNERSHIP_PERIODS_SQL = r"""
+  WITH days AS (
+    SELECT download_date, row_number() OVER (ORDER BY download_date) AS number
+    FROM (SELECT DISTINCT download_date FROM registry_snapshots) d),
+  names AS (
+    SELECT registration_number, download_date, regexp_replace(registrant.name, '^\s+|\s+$', '', 'g') AS name
+    FROM registry_snapshots),
+  owners AS (
+    SELECT registration_number, download_date, coalesce(min(name) FILTER (WHERE name NOT IN ('', 'None')), '') AS owner
+    FROM names GROUP BY registration_number, download_date),
+  runs AS (
+    SELECT registration_number, owner, min(number) AS first, max(number) AS last
+    FROM (SELECT *, number - row_number() OVER (PARTITION BY registration_number, owner ORDER BY number) AS run
+          FROM owners JOIN days USING (download_date)) o
+    GROUP BY registration_number, owner, run)
+  SELECT r.registration_number, r.owner, f.download_date AS from_date, l.download_date AS to_date,
+         CASE WHEN r.last = (SELECT max(number) FROM days) THEN NULL WHEN n.first IS NULL THEN 'removed'
+              ELSE 'transfer' END AS ended_by
+  FROM runs r JOIN days f ON f.number = r.first JOIN days l ON l.number = r.last
+  LEFT JOIN runs n ON n.registration_number = r.registration_number AND n.first = r.last + 1
+"""

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.operators import flights
 from aerolake.operators import sightings as ops
 from aerolake.sources import releases
 from aerolake.sources.tables import read_table
@@ -184,3 +185,9 @@ def aircraft_activity(spark: SparkSession, root: str, start=PERIOD_START, end=PE
         F.count_distinct(filled_r).alias("registrations"),
         F.count_distinct(filled_t).alias("types"),
         F.max_by(filled_r, F.when(filled_r.isNotNull(), F.col("export_day"))).alias("last_registration"))
+
+
+def flight_log(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Every flight of every aircraft, across the borders of days and files."""
+    return flights.flight_log(read_table(spark, root, "observations",
+                                         ["icao", "time", "on_ground", "alt_baro", "aircraft_flight"]), gap)

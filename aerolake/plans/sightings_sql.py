@@ -138,3 +138,16 @@ SIGHTINGS_REGISTRY_FUSION_SQL = f"""
          CASE WHEN d.r = '' OR p.m.reg IS NULL THEN NULL ELSE d.r = p.m.reg END AS reg_agrees
   FROM daily d ASOF LEFT JOIN per_day p ON d.addr = p.hex AND d.day >= p.download_date
 """
+
+FLIGHT_LOG_SQL = """
+  WITH points AS (
+    SELECT *, lag(on_ground) OVER along AS ground_before, lag(time) OVER along AS time_before
+    FROM observations WINDOW along AS (PARTITION BY icao ORDER BY time, on_ground DESC)),
+  numbered AS (
+    SELECT *, count(*) FILTER (WHERE ground_before IS DISTINCT FROM false OR time - time_before > INTERVAL 30 MINUTE)
+                OVER (PARTITION BY icao ORDER BY time, on_ground DESC) AS flight
+    FROM points WHERE NOT on_ground)
+  SELECT icao, min(time) AS started, max(time) AS ended, count(DISTINCT time) AS points, max(alt_baro) AS max_altitude,
+         coalesce(list_sort(list(DISTINCT trim(aircraft_flight)) FILTER (WHERE trim(aircraft_flight) <> '')), []) AS callsigns
+  FROM numbered GROUP BY icao, flight
+"""

@@ -101,6 +101,16 @@ def publish_community_release(spark: SparkSession, root: str, out_root: str, tod
     return releases.write_csv_release(rel, out_root, "community_submissions", start, today)
 
 
+def community_tags_as_of(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 3, 15)) -> DataFrame:
+    """What the community says about each aircraft on a day, by the submissions valid on it."""
+    return ops.tags_as_of(_parsed(spark, root), day)
+
+
+def contributor_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Contributors ranked by their submissions, with the aircraft and tags these cover."""
+    return ops.contributors(_parsed(spark, root))
+
+
 # ---------------------------------------------------------------- intake
 
 def _forms(spark: SparkSession, root: str) -> DataFrame:

@@ -257,3 +257,31 @@ CONTRIBUTOR_UUIDS_SQL = """
            AS contributor_uuid
   FROM v
 """
+
+COMMUNITY_TAGS_AS_OF_SQL = f"""
+  WITH valid AS (
+    SELECT e, path, pos, {_GROUP_KEY} AS group_key, json_extract_string(e, '$.creation_timestamp') AS made
+    FROM ({_ELEMENTS}) elements
+    WHERE json_type(e) = 'OBJECT' AND coalesce(json_extract_string(e, '$.start_date'), '') <= '2026-03-15'
+      AND coalesce(nullif(json_extract_string(e, '$.end_date'), ''), '9999') >= '2026-03-15'),
+  claims AS (
+    SELECT group_key, t.tag, t.type, t.value_json, count(*) OVER (PARTITION BY group_key, t.tag) AS claims,
+           row_number() OVER (PARTITION BY group_key, t.tag
+                              ORDER BY made DESC NULLS LAST, path DESC, pos DESC) AS place
+    FROM valid JOIN ({SUBMISSION_TAGS_SQL}) t USING (path, pos) WHERE group_key <> '_unknown')
+  SELECT group_key, tag, type, value_json, claims FROM claims WHERE place = 1
+"""
+
+CONTRIBUTOR_LEADERBOARD_SQL = f"""
+  WITH subs AS (
+    SELECT path, pos, {_GROUP_KEY} AS group_key, json_extract_string(e, '$.contributor_name') AS name,
+           coalesce(json_extract_string(e, '$.contributor_uuid'), 'unknown') AS contributor_uuid,
+           json_extract_string(e, '$.creation_timestamp') AS made
+    FROM ({_ELEMENTS}) elements WHERE json_type(e) = 'OBJECT'),
+  tags AS (SELECT path, pos, count(*) AS tags FROM ({SUBMISSION_TAGS_SQL}) t GROUP BY path, pos)
+  SELECT contributor_uuid,
+         first(name ORDER BY made DESC NULLS LAST, path DESC, pos DESC) FILTER (WHERE trim(name) <> '') AS contributor_name,
+         count(*) AS submissions, count(DISTINCT group_key) FILTER (WHERE group_key <> '_unknown') AS aircraft,
+         CAST(coalesce(sum(tags), 0) AS BIGINT) AS tags, rank() OVER (ORDER BY count(*) DESC) AS rank
+  FROM subs LEFT JOIN tags USING (path, pos) GROUP BY contributor_uuid
+"""

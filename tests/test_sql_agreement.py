@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from table_rows import duckdb_rows, normalise
 
-from aerolake.plans import (fleet, fleet_sql, registry, registry_sql, sightings, sightings_sql, submissions,
-                            submissions_sql)
+from aerolake.plans import (fleet, fleet_sql, fusion, fusion_sql, registry, registry_sql, sightings, sightings_sql,
+                            submissions, submissions_sql)
 
 CASES = [
     (sightings.observations_in_range, sightings_sql.OBSERVATIONS_IN_RANGE_SQL),
@@ -53,6 +53,12 @@ CASES = [
     (submissions.submission_stats, submissions_sql.SUBMISSION_STATS_SQL),
     (submissions.submission_release_columns, submissions_sql.SUBMISSION_RELEASE_COLUMNS_SQL),
     (registry.registry_date_regressions, registry_sql.REGISTRY_DATE_REGRESSIONS_SQL),
+    (registry.registry_ownership_periods, registry_sql.REGISTRY_OWNERSHIP_PERIODS_SQL),
+    (sightings.flight_log, sightings_sql.FLIGHT_LOG_SQL),
+    (fleet.fleet_wifi_rollout, fleet_sql.FLEET_WIFI_ROLLOUT_SQL),
+    (submissions.community_tags_as_of, submissions_sql.COMMUNITY_TAGS_AS_OF_SQL),
+    (submissions.contributor_leaderboard, submissions_sql.CONTRIBUTOR_LEADERBOARD_SQL),
+    (fusion.fused_airframes, fusion_sql.FUSED_AIRFRAMES_SQL),
 ]
 
 
