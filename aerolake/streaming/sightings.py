@@ -37,8 +37,13 @@ def closed_signatures(stream: DataFrame, start: dt.date, end: dt.date, lateness:
 
 
 def run(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
-        start: dt.date, end: dt.date, lateness: str = DEFAULT_LATENESS, files_per_batch: int = 1) -> None:
-    """Process the observation files landed under ``source`` so far."""
+        start: dt.date, end: dt.date, lateness: str = DEFAULT_LATENESS, files_per_batch: int = 1) -> int:
+    """Process the observation files landed under ``source`` so far.
+
+    Returns how many signatures (distinct attributes of an aircraft-day in one
+    batch) came after their day had closed. They are left out of the sightings;
+    a backfill of their days brings them in.
+    """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +51,7 @@ def run(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
         (best.select(*ops.SIGHTING_COLUMNS, F.col("export_day").alias("day"))
          .write.mode("overwrite").partitionBy("day").parquet(batch_folder(sink, "sightings", batch_id)))
 
-    run_until_caught_up(closed_signatures(stream, start, end, lateness), process, checkpoint)
+    return run_until_caught_up(closed_signatures(stream, start, end, lateness), process, checkpoint)
 
 
 def read_sightings(spark: SparkSession, sink: str) -> DataFrame:
