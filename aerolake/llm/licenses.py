@@ -19,17 +19,40 @@ from aerolake.sources.tables import read_table
 
 LEAST_DICE = 0.8
 
+# The conditions of the BSD licences. The opening alone doesn't tell which of them is meant.
+BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+               "that the following conditions are met:")
+BSD_TWO_CLAUSES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution.")
+BSD_THIRD_CLAUSE = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+# Licences that source files name in a line of their own.
+SPDX_LICENSES = ("AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-NC-ND-4.0",
+                 "CC-BY-NC-SA-4.0", "CC-BY-ND-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0", "GPL-3.0", "ISC",
+                 "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0")
+
 # Customary notices: licence and wording.
 TEMPLATES = (
+    *((name, f"SPDX-License-Identifier: {name}") for name in SPDX_LICENSES),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"),
+    ("BSD", BSD_OPENING),
+    ("BSD-2-Clause", f"{BSD_OPENING} {BSD_TWO_CLAUSES}"),
+    ("BSD-3-Clause", f"{BSD_OPENING} {BSD_TWO_CLAUSES} {BSD_THIRD_CLAUSE}"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+                "to this work."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0 which is available at"),
     *((f"{short}-{version}", wording.format(name=name, version=number)) for short, version, name, number in (
         ("AGPL", "3.0", "Affero General Public License", "3"),
         ("GPL", "2.0", "General Public License", "2"),

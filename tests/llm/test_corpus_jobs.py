@@ -291,6 +291,19 @@ def test_licence_notices(spark):
     assert sorted((row["doc_id"], row["license"]) for row in found) == [(1, "Apache-2.0"), (2, "MIT")]
 
 
+def test_licences_of_one_family_are_told_apart(spark):
+    two = f"Copyright 2020 A. Nobody\n{licenses.BSD_OPENING}\n\n{licenses.BSD_TWO_CLAUSES}"
+    end = "\n\nTHIS SOFTWARE IS PROVIDED AS IS, and any express or implied warranties are disclaimed."
+    rows = [(two + end, ["BSD-2-Clause"]), (f"{two}\n{licenses.BSD_THIRD_CLAUSE}{end}", ["BSD-3-Clause"]),
+            (two.replace("1. ", "* ").replace("2. ", "* "), ["BSD-2-Clause"]), (licenses.BSD_OPENING + end, ["BSD"]),
+            ("Long ago, it was licensed under the BSD 2-Clause License, they say.", ["BSD-2-Clause"]),
+            ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+             "this work.", ["CC0-1.0"]),
+            *((f"# SPDX-License-Identifier: {name}\nimport os\n", [name]) for name in licenses.SPDX_LICENSES)]
+    found = licenses.notices(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert sorted((row["doc_id"], row["license"]) for row in found) == [(i, name) for i, (_, own) in enumerate(rows) for name in own]
+
+
 def test_licence_notices_within_other_text(spark):
     gnu = ("This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {} General "
            "Public\n# License as published by the Free Software Foundation; either\n# version {} of the License, or (at your "
