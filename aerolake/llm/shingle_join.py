@@ -121,16 +121,19 @@ def _part_signatures(sets: list[np.ndarray], k: np.ndarray, tags: np.ndarray,
     whole = ~small[place] & (members > 0)
     found, places = [mix(total[whole] + mix(number[whole], 8) + tags[place[whole]])], [place[whole]]
     cut = np.flatnonzero(small[place])
+    silent = np.zeros(len(sets), bool)
     for quarter in range(4):
-        own = mix(total[cut] - sums[cut, quarter] + mix(number[cut] * np.uint64(4) + np.uint64(quarter), 8)
-                  + tags[place[cut]])
         full = members[cut] > counts[cut, quarter]
-        found.append(own[full])
-        places.append(place[cut[full]])
-        again = place[cut[~full]]
-        fresh, of = _part_signatures([sets[i] for i in again], k[again], own[~full], seed + 1)
-        found.append(fresh)
-        places.append(again[of])
+        own = cut[full]
+        found.append(mix(total[own] - sums[own, quarter] + mix(number[own] * np.uint64(4) + np.uint64(quarter), 8)
+                         + tags[place[own]]))
+        places.append(place[own])
+        silent[place[cut[~full]]] = True
+    # Two sets that agree on an empty subset are both cut anew, each once however many of its subsets are empty.
+    again = np.flatnonzero(silent)
+    fresh, of = _part_signatures([sets[i] for i in again], k[again], mix(tags[again], 9), seed + 1)
+    found.append(fresh)
+    places.append(again[of])
     return np.concatenate(found), np.concatenate(places)
 
 

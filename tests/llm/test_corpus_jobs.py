@@ -73,6 +73,18 @@ def test_groups_are_those_of_all_pairs(docs, texts, width, percent):
     assert {row["doc_id"]: row["n_shingles"] for row in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_signatures_stay_few_and_linked_sets_share_one():
+    draw = np.random.default_rng(3)
+    sets = []
+    for _ in range(400):       # pairs that differ as much as linked sets of 117 and 130 shingles can
+        common, rest = np.split(draw.integers(0, 2 ** 63, 130, np.uint64), [117])
+        sets += [np.sort(common), np.sort(np.concatenate([common, rest]))]
+    found, place = shingle_join.signatures(sets, 80)
+    assert np.bincount(place).max() < 5_000
+    own = [set(found[place == i].tolist()) for i in range(len(sets))]
+    assert all(own[i] & own[i + 1] for i in range(0, len(sets), 2))
+
+
 def test_large_signatures_are_compared_in_blocks(docs, monkeypatch):
     def groups():
         return {row["doc_id"]: row["group_id"] for row in shingle_join.with_groups(docs, width=3, percent=90).collect()}
