@@ -3,7 +3,7 @@
 A trace file is a gzip-compressed JSON object (despite its ``.json`` name):
 a header (``icao``, ``timestamp`` in epoch seconds, optional registry fields)
 and ``trace``, an array of 14-slot points. Decompression runs in a small
-pandas UDF; the JSON is parsed once into a variant and every field is read
+Arrow function; the JSON is parsed once into a variant and every field is read
 with JVM expressions. A file that cannot be used is rejected whole, with the
 first reason that applies, and never fails the run.
 """
@@ -13,16 +13,17 @@ from __future__ import annotations
 import gzip
 import json
 import zlib
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 DATA_SOURCE = "adsb.lol"
 POINT_SLOTS = 14
+TEXT_BYTES = 4 << 20      # of decompressed traces that a task's Python holds before it passes them on
 # Rejection reasons, in the order they are checked.
 REJECT_REASONS = ["not_gzip", "bad_json", "missing_field", "short_point", "bad_year", "empty_trace", "shadowed"]
 
@@ -85,26 +86,37 @@ def strict_json(text: str) -> str:
     return json.dumps(value) if repeated else text
 
 
-@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("reason", T.StringType())]))
-def gunzip_text(content: pd.Series) -> pd.DataFrame:
-    """Decompress each cell; incomplete or non-gzip data gives reason 'not_gzip', other text than JSON 'bad_json'."""
-    texts, reasons = [], []
-    for blob in content:
-        try:
-            if not blob:
-                raise EOFError("no data")
-            raw = gzip.decompress(blob)
-        except (OSError, EOFError, zlib.error, TypeError):
-            texts.append(None)
-            reasons.append("not_gzip")
-            continue
-        try:
-            texts.append(strict_json(raw.decode("utf-8")))
-            reasons.append(None)
-        except (ValueError, RecursionError):
-            texts.append(None)
-            reasons.append("bad_json")
-    return pd.DataFrame({"text": texts, "reason": reasons})
+def _text_of(content: bytes | None) -> tuple[str | None, str | None]:
+    """The JSON text of a trace file, or why there is none: no complete gzip data, or other text than JSON."""
+    try:
+        if not content:
+            return None, "not_gzip"
+        raw = gzip.decompress(content)
+    except (OSError, EOFError, zlib.error):
+        return None, "not_gzip"
+    try:
+        return strict_json(raw.decode("utf-8")), None
+    except (ValueError, RecursionError):
+        return None, "bad_json"
+
+
+def gunzip_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``content``, the last column, by its ``text`` and ``reason``.
+
+    Texts are many times larger than their files, so they are passed on
+    whenever TEXT_BYTES of them are ready, however many files a batch holds.
+    """
+    for batch in batches:
+        begin, size, found = 0, 0, []
+        for place, content in enumerate(batch.column("content"), 1):
+            found.append(_text_of(content.as_py()))
+            size += len(found[-1][0] or "")
+            if size >= TEXT_BYTES or place == batch.num_rows:
+                texts, reasons = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(begin, place - begin).columns[:-1], pa.array(texts, pa.string()),
+                     pa.array(reasons, pa.string())], names=[*batch.schema.names[:-1], "text", "reason"])
+                begin, size, found = place, 0, []
 
 
 def _kind(v: Column) -> Column:
@@ -148,9 +160,9 @@ def documents(files: DataFrame, shadow: bool = True) -> DataFrame:
                            .alias("_shadowed")))
     else:
         flagged = files.select("path", "content", F.lit(False).alias("_shadowed"))
-    unzipped = flagged.select("path", "_shadowed", gunzip_text(F.col("content")).alias("_z"))
-    doc = F.try_parse_json(F.col("_z.text"))
-    staged = unzipped.select("path", "_shadowed", F.col("_z.reason").alias("_zr"), doc.alias("doc"))
+    unzipped = flagged.select("path", "_shadowed", "content").mapInArrow(
+        gunzip_texts, "path string, _shadowed boolean, text string, reason string")
+    staged = unzipped.select("path", "_shadowed", F.col("reason").alias("_zr"), F.try_parse_json("text").alias("doc"))
     d = F.col("doc")
     trace = F.try_variant_get(d, "$.trace", "array<variant>")
     year = F.variant_get(d, "$.year", "variant")
