@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 from aerolake.sources import traces
 from aerolake.streaming.runner import batch_folder, read_batches, run_until_caught_up
 
+TASK_BYTES = 4 << 20      # of compressed traces that one task decodes and sorts by day
+
 OBSERVATIONS_SCHEMA = ", ".join(f"{n} {t}" for n, t in traces.OBSERVATION_SCHEMA) + ", export_day date, path string"
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """The files in tasks of bounded size, each with few days: decoded, a trace is many times larger than its file."""
+    size = files.agg(F.sum(F.length("content"))).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    return files.repartitionByRange(tasks, traces.path_day(F.col("path")), "path")
+
+
 def run(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Decode the trace-file tables (path, content) landed under ``source`` so far."""
     stream = (spark.readStream.schema("path string, content binary")
@@ -24,9 +33,10 @@ def run(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        traces.observations(batch, shadow=False, keep_path=True).write.mode("overwrite") \
+        files = _spread(batch)
+        traces.observations(files, shadow=False, keep_path=True).write.mode("overwrite") \
             .partitionBy("export_day").parquet(batch_folder(sink, "observations", batch_id))
-        traces.rejects(batch, shadow=False).write.mode("overwrite").parquet(batch_folder(sink, "rejects", batch_id))
+        traces.rejects(files, shadow=False).write.mode("overwrite").parquet(batch_folder(sink, "rejects", batch_id))
         batch.select("path").write.mode("overwrite").parquet(batch_folder(sink, "files", batch_id))
         batch.unpersist()
 

@@ -29,3 +29,14 @@ def test_texts_leave_python_in_bounded_batches():
     assert len(found) > 1 and max(sizes) < traces.TEXT_BYTES + largest
     assert [path for out in found for path in out.column("path").to_pylist()] == batch.column("path").to_pylist()
     assert found[-1].column("reason").to_pylist()[-1] == "not_gzip"
+
+
+def test_landed_traces_are_decoded_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trace_stream, "TASK_BYTES", 500)
+    rows = [(f"2026/03/{1 + i % 2:02d}/trace_{i:06x}.json", trace_file(f"{i:06x}")) for i in range(60)]
+    spark.createDataFrame(rows, "path string, content binary").coalesce(1).write.parquet(f"{tmp_path}/landing/a")
+    trace_stream.run(spark, f"{tmp_path}/landing/*", f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+    points = trace_stream.read_observations(spark, f"{tmp_path}/sink")
+    assert points.count() == 120 and points.select("icao").distinct().count() == 60
+    written = list(tmp_path.glob("sink/observations/batch=*/export_day=*/*.parquet"))
+    assert len(written) > 6
