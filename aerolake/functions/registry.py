@@ -12,6 +12,8 @@ KEY_DROP = r"[^\p{L}\p{Nd}_-]"
 # A finite decimal number: optional sign, digits, optional fraction, optional exponent.
 # Groups: sign, whole digits, fraction after them, fraction alone, exponent.
 DECIMAL_TEXT = r"^([+-]?)(?:([0-9]+)(?:\.([0-9]*))?|\.([0-9]+))(?:[eE]([+-]?[0-9]+))?$"
+# Whole numbers as most cells write them; dropping their leading zeros gives the same text as reading them as decimals.
+SHORT_NUMBER = r"^[0-9]{1,18}$"
 # An element of a list text: quoted text, or anything bare up to the next comma.
 LIST_ELEMENT = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|[^\s'"\[\],][^'"\[\],]*+"""
 LIST_TEXT = rf"^\[\s*+(?:(?:{LIST_ELEMENT})\s*+(?:,\s*+|(?=\])))*+\]$"
@@ -72,7 +74,8 @@ def _canonical(p: Column) -> Column:
     such as 10E500; otherwise the trimmed text."""
     raw, t = p["raw"], p["t"]
     elements = F.when(t.startswith("["), _parse_list(t))
-    return (F.when(raw.isNull() | t.isin(BLANK_TOKENS), F.lit(""))
+    return (F.when(t.rlike(SHORT_NUMBER), F.coalesce(F.nullif(F.ltrim(t, F.lit("0")), F.lit("")), F.lit("0")))
+            .when(raw.isNull() | t.isin(BLANK_TOKENS), F.lit(""))
             .when(elements.isNotNull(), F.array_join(F.array_sort(elements), "|"))
             .when(t.rlike(DECIMAL_TEXT) & (F.abs(t.try_cast("double")) < float("inf")), F.coalesce(_number_text(t), t))
             .otherwise(t))

@@ -37,7 +37,9 @@ def run(spark: SparkSession, source: str, snapshot_schema, history_columns: list
     stream = spark.readStream.schema(snapshot_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = ops.align(ops.flatten(batch), history_columns)
+        # Fingerprints cost far more than reading, and a snapshot file may be read by a single task.
+        spread = batch.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        rows = ops.align(ops.flatten(spread), history_columns)
         # State as it stood before this batch, so a replayed batch sees what its first attempt saw.
         seen = spark.read.parquet(f"{sink}/fingerprints_seed").unionByName(
             read_batches(spark, sink, "fingerprints", "fingerprint string", before=batch_id))

@@ -40,3 +40,24 @@ def test_landed_traces_are_decoded_by_several_tasks(spark, tmp_path, monkeypatch
     assert points.count() == 120 and points.select("icao").distinct().count() == 60
     written = list(tmp_path.glob("sink/observations/batch=*/export_day=*/*.parquet"))
     assert len(written) > 6
+
+
+def test_landed_snapshots_are_fingerprinted_by_several_tasks(spark, small, tmp_path, monkeypatch):
+    snapshots = spark.read.parquet(f"{small}/registry_snapshots.parquet")
+    history = spark.read.parquet(f"{small}/registry_history.parquet")
+    snapshots.coalesce(1).write.parquet(f"{tmp_path}/landing/a")
+    tasks, flatten = [], registry_ops.flatten
+    monkeypatch.setattr(registry_ops, "flatten", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or flatten(rows))
+    registry_stream.start_state(history, f"{tmp_path}/sink")
+    registry_stream.run(spark, f"{tmp_path}/landing/*", snapshots.schema, history.columns, f"{tmp_path}/sink",
+                        f"{tmp_path}/checkpoint")
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
+def test_short_whole_numbers_read_as_all_numbers_do(spark):
+    cells = ["0", "000", "007", "10", "1000", "123456789012345678", "000000000000000001", " 12 "]
+    # A sign or a fraction of zero takes the general way.
+    rows = spark.createDataFrame([(cell, f"+{cell.strip()}", f"{cell.strip()}.0") for cell in cells],
+                                 "plain string, signed string, fraction string")
+    for row in rows.select(rf.canonical_cells(rows.columns).alias("cells")).collect():
+        assert len(set(row["cells"])) == 1
