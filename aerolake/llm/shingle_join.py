@@ -39,6 +39,7 @@ SMALL_DIFFERENCE = 40     # up to this k, parts are cut into subsets and empty p
 CENTRES = (1, 4)          # members of a signature that all others are compared with, by round
 BLOCK = 500               # members of a signature that are compared with each other at a time
 TABLE_CELLS = 1 << 22      # of members by shared shingles that are filled at a time
+SIGNED_BYTES = 1 << 19    # of text whose signatures are computed at a time, so that scratch arrays stay small
 LEAST_SLOTS = 256         # of a set's summary, by which most pairs are ruled out
 
 _SPREAD = np.uint64(0x632BE59BD9B4E019)
@@ -177,9 +178,13 @@ def shared_signatures(docs: DataFrame, text: str, width: int, percent: int) -> D
 
     def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            sets = {set_class(s): s for s in shingle_sets(batch.column(text), width) if len(s)}
-            found, place = signatures(list(sets.values()), percent)
-            pairs, first, company = shared(found, np.array(list(sets), np.int64).view(np.uint64)[place])
+            found, owners = [], []
+            for piece in slices(iter([batch]), text, SIGNED_BYTES):
+                sets = {set_class(s): s for s in shingle_sets(piece.column(text), width) if len(s)}
+                own, place = signatures(list(sets.values()), percent)
+                found.append(own)
+                owners.append(np.array(list(sets), np.int64).view(np.uint64)[place])
+            pairs, first, company = shared(np.concatenate(found), np.concatenate(owners))
             rows = [emit(pairs[:, company], None)] if company.any() else []
             sent = pairs[:, first]
             home = (sent[0] >> np.uint64(33)) % np.uint64(homes)
